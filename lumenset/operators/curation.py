@@ -138,3 +138,64 @@ ENRICHED_LIST_TYPES = {
     "object_labels": schemas.ENRICHED["object_labels"].dataType,
     "object_issues": schemas.ENRICHED["object_issues"].dataType,
 }
+
+
+# Reference SQL (DuckDB dialect) over views named like the tables.
+# ``{dataset_id}`` stands for a SQL expression giving the dataset id.
+
+SELECT_IMAGES_SQL = r"""
+SELECT id, regexp_replace(original_uri, '.+/([^/.]+)\..+$', '\1') AS image_stem, image_uri
+FROM store_images WHERE dataset_id = {dataset_id}
+"""
+
+IMAGE_LABELS_SQL = """
+SELECT image_id, category_display_name AS image_label
+FROM store_labels WHERE dataset_id = {dataset_id} AND type = 'IMAGE'
+"""
+
+OBJECT_LABELS_SQL = """
+SELECT image_id, id AS bbox_id, category_display_name AS object_label, bounding_box AS bbox
+FROM store_labels WHERE dataset_id = {dataset_id} AND type = 'OBJECT'
+"""
+
+OBJECT_LEVEL_ISSUES_SQL = """
+SELECT * FROM store_issues WHERE dataset_id = {dataset_id} AND cause IS NOT NULL
+"""
+
+NAME_ISSUE_TYPES_SQL = """
+SELECT i.dataset_id, i.image_id, i.type_id, t.name AS issue_type, i.confidence,
+       i.description, i.issue_subject_id, i.cause
+FROM store_issues i JOIN issue_types t ON i.type_id = t.id
+"""
+
+NEST_OBJECT_LABELS_SQL = """
+SELECT dataset_id, image_id,
+       list({'label': category_display_name, 'bbox': CAST(bounding_box AS DOUBLE[]), 'bbox_id': id}
+            ORDER BY category_display_name NULLS FIRST,
+                     list_transform(bounding_box, lambda x: {'n': x IS NOT NULL, 'v': x}) NULLS FIRST,
+                     id NULLS FIRST) AS object_labels
+FROM store_labels WHERE type = 'OBJECT'
+GROUP BY dataset_id, image_id
+"""
+
+NEST_IMAGE_ISSUES_SQL = """
+SELECT i.dataset_id, i.image_id,
+       list({'confidence': i.confidence, 'description': i.description,
+             'duplicate_group_id': i.issue_subject_id, 'issue_type': t.name}
+            ORDER BY i.confidence NULLS FIRST, i.description NULLS FIRST,
+                     i.issue_subject_id NULLS FIRST, t.name NULLS FIRST) AS image_issues
+FROM store_issues i JOIN issue_types t ON i.type_id = t.id
+WHERE i.cause IS NULL
+GROUP BY i.dataset_id, i.image_id
+"""
+
+NEST_OBJECT_ISSUES_SQL = """
+SELECT i.dataset_id, i.image_id,
+       list({'confidence': i.confidence, 'description': i.description,
+             'duplicate_group_id': i.issue_subject_id, 'issue_type': t.name, 'bbox_id': i.cause}
+            ORDER BY i.confidence NULLS FIRST, i.description NULLS FIRST,
+                     i.issue_subject_id NULLS FIRST, t.name NULLS FIRST, i.cause NULLS FIRST) AS object_issues
+FROM store_issues i JOIN issue_types t ON i.type_id = t.id
+WHERE i.cause IS NOT NULL
+GROUP BY i.dataset_id, i.image_id
+"""

@@ -47,16 +47,32 @@ def canon(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return round(value, 6)
+        return value
     if isinstance(value, decimal.Decimal):
-        return round(float(value), 6)
+        return float(value)
     if isinstance(value, (bytes, bytearray, memoryview)):
         return bytes(value)
     return value
 
 
+def _coarse(value):
+    if isinstance(value, float):
+        return f"{value:.4g}"
+    if isinstance(value, tuple):
+        return tuple(_coarse(v) for v in value)
+    return value
+
+
 def _key(row):
-    return repr(row)
+    return repr(_coarse(row))
+
+
+def same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def rows_of_spark(df) -> list:
@@ -72,5 +88,5 @@ def assert_same(df, con, sql: str) -> int:
     want = rows_of_sql(con, sql)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"row differs:\n got  {g}\n want {w}"
+        assert same(g, w), f"row differs:\n got  {g}\n want {w}"
     return len(got)
