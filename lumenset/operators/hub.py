@@ -135,15 +135,20 @@ def _decode(index: Column, names: Column, on_error: str, what: str) -> Column:
     return F.when(ok, value)
 
 
-def decode_class_labels(samples: DataFrame, features: DataFrame, label_col: str, on_error: str = "fail") -> DataFrame:
-    """Adds ``label_name`` = names[label] (0-based) for rows whose label column is not null."""
+def decode_class_labels(
+    samples: DataFrame, features: DataFrame, label_col: str, on_error: str = "fail", keep_all: bool = False
+) -> DataFrame:
+    """Adds ``label_name`` = names[label] (0-based) for rows whose label column is not null.
+
+    With ``keep_all``, rows with a null label are kept with a null name.
+    """
     _check_on_error(on_error)
     names = names_for(features, label_col)
-    rows = samples.where(F.col(label_col).isNotNull())
+    rows = samples if keep_all else samples.where(F.col(label_col).isNotNull())
     joined = rows.join(names, CONFIG_KEY, "left")
-    return joined.withColumn("label_name", _decode(F.col(label_col), F.col("_names"), on_error, "class label")).drop(
-        "_names"
-    )
+    value = F.col(label_col)
+    decoded = F.when(value.isNotNull(), _decode(value, F.col("_names"), on_error, "class label"))
+    return joined.withColumn("label_name", decoded).drop("_names")
 
 
 def detect_index_base(samples: DataFrame) -> DataFrame:
@@ -181,13 +186,16 @@ def decode_object_categories(
     features: DataFrame,
     on_error: str = "fail",
     verdicts: DataFrame | None = None,
+    keep_all: bool = False,
 ) -> DataFrame:
     """Adds ``category_name``: one name per element of ``objects.category``; null without a names list.
 
     ``verdicts`` defaults to :func:`detect_index_base` over the same rows.
+    Rows without objects are dropped unless ``keep_all``, which keeps them
+    with a null ``category_name``.
     """
     _check_on_error(on_error)
-    rows = samples.where(F.col("objects").isNotNull())
+    rows = samples if keep_all else samples.where(F.col("objects").isNotNull())
     verdicts = detect_index_base(rows) if verdicts is None else verdicts
     names = names_for(features, CATEGORY_FEATURE)
     v = bounded_broadcast(verdicts.select(*CONFIG_KEY, F.col("verdict").alias("_verdict")))
