@@ -495,3 +495,90 @@ SELECT split, source_file, row_index, label FROM (
   )
 ) WHERE pos <= {{n}}
 """
+
+
+# -- validation ---------------------------------------------------------------
+
+SAMPLE_PROBLEMS = (
+    "no_image_bytes",
+    "undecodable_image",
+    "label_out_of_range",
+    "category_out_of_range",
+    "box_arity",
+    "length_mismatch",
+    "name_collision",
+    "unsafe_name",
+)
+
+
+def sample_problems(samples: DataFrame, features: DataFrame, decodes: Column | None = None) -> DataFrame:
+    """Each sample row with ``problem``: one output row per (row, problem); clean rows give nothing.
+
+    ``decodes`` is a boolean column telling whether ``image.bytes`` decodes;
+    when omitted, undecodable pictures are not checked.
+    """
+    named = assign_filenames(samples).withColumn("_fp", row_fingerprint(samples))
+    collisions = (
+        named.groupBy(*CONFIG_KEY, "image_filename")
+        .agg(F.count_distinct("_fp").alias("_variants"))
+        .where(F.col("_variants") > 1)
+        .select(*CONFIG_KEY, "image_filename", F.lit(True).alias("_collides"))
+    )
+    verdicts = bounded_broadcast(detect_index_base(samples).select(*CONFIG_KEY, F.col("verdict").alias("_verdict")))
+    label_names = names_for(features, "label").withColumnRenamed("_names", "_label_names")
+    genre_names = names_for(features, "genre").withColumnRenamed("_names", "_genre_names")
+    box_names = names_for(features, CATEGORY_FEATURE).withColumnRenamed("_names", "_box_names")
+    rows = (
+        named.join(collisions, [*CONFIG_KEY, "image_filename"], "left")
+        .join(label_names, CONFIG_KEY, "left")
+        .join(genre_names, CONFIG_KEY, "left")
+        .join(box_names, CONFIG_KEY, "left")
+        .join(verdicts, CONFIG_KEY, "left")
+    )
+
+    def out_of_range(value: Column, names: Column) -> Column:
+        return value.isNotNull() & (names.isNull() | (value < 0) | (value >= F.size(names)))
+
+    eff = effective_category_names(F.col("_box_names"), F.col("_verdict"))
+    category = F.col("objects.category")
+    bbox = F.col("objects.bbox")
+    has_bytes = F.col("image").isNotNull() & F.col("image.bytes").isNotNull()
+    checks = {
+        "no_image_bytes": ~has_bytes,
+        "undecodable_image": has_bytes & ~decodes if decodes is not None else F.lit(False),
+        "label_out_of_range": out_of_range(F.col("label"), F.col("_label_names"))
+        | out_of_range(F.col("genre"), F.col("_genre_names")),
+        "category_out_of_range": eff.isNotNull()
+        & F.coalesce(F.exists(category, lambda i: i.isNull() | (i < 0) | (i >= F.size(eff))), F.lit(False)),
+        "box_arity": F.coalesce(F.exists(bbox, lambda b: ~is_four_numbers(b)), F.lit(False)),
+        "length_mismatch": F.col("objects").isNotNull()
+        & (F.coalesce(F.size(bbox), F.lit(0)) != F.coalesce(F.size(category), F.lit(0))),
+        "name_collision": F.coalesce(F.col("_collides"), F.lit(False)),
+        "unsafe_name": F.col("kept") & is_unsafe_name(F.col("image_filename")),
+    }
+    flags = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks.items()])
+    return rows.select(*samples.columns, F.explode(F.filter(flags, lambda p: p.isNotNull())).alias("problem"))
+
+
+def reconcile_with_store(exported: DataFrame, store_images: DataFrame) -> DataFrame:
+    """For each exported file name, how many store images came from a file of that name.
+
+    Store images are reduced to one row per uploaded file name before the
+    join, so a name shared by very many uploads is never a hot join key.
+    ``exported`` needs ``repo_id, config_name, image_filename``.
+    """
+    uploaded = (
+        store_images.where(F.col("original_uri").isNotNull())
+        .select(F.element_at(F.split(F.trim(F.col("original_uri")), "/"), -1).alias("_name"))
+        .groupBy("_name")
+        .agg(F.count(F.lit(1)).alias("store_images"))
+    )
+    names = exported.select(
+        *CONFIG_KEY, "image_filename", F.element_at(F.split(F.col("image_filename"), "/"), -1).alias("_name")
+    )
+    return names.join(uploaded, "_name", "left").select(
+        *CONFIG_KEY,
+        "image_filename",
+        F.coalesce(F.col("store_images"), F.lit(0)).alias("store_images"),
+        F.col("store_images").isNotNull().alias("arrived"),
+    )

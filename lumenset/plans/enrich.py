@@ -89,12 +89,14 @@ def enrich(
     issues: DataFrame,
     issue_types: DataFrame,
     dataset_id: str | None = None,
+    keep_image_id: bool = False,
 ) -> DataFrame:
     """Nested enrichment of one dataset (``dataset_id``) or, with ``None``, of all datasets.
 
     Labels and issues attach to an image only when both dataset id and image
     id match. With ``dataset_id=None`` the output starts with a
-    ``dataset_id`` column.
+    ``dataset_id`` column; ``keep_image_id`` adds the image id as the last
+    column, for tables that are later updated per image.
     """
     imgs = in_dataset(images, dataset_id).select(
         "dataset_id", F.col("id").alias("image_id"), "image_uri"
@@ -103,6 +105,7 @@ def enrich(
     joined = imgs.join(lists, ["dataset_id", "image_id"], "left")
     exploded = joined.select(
         "dataset_id",
+        "image_id",
         "image_uri",
         F.explode_outer("image_label_list").alias("il"),
         "image_issues",
@@ -118,6 +121,8 @@ def enrich(
     ]
     if dataset_id is None:
         cols.insert(0, F.col("dataset_id"))
+    if keep_image_id:
+        cols.append(F.col("image_id"))
     return exploded.select(*cols)
 
 

@@ -20,6 +20,11 @@ from lumenset.operators import duplicates as dup
 from lumenset.operators import hub
 from lumenset.operators import quality as qa
 from lumenset.plans import enrich as enr
+from lumenset.plans import export as exp
+from lumenset.plans import publish as pub
+from lumenset.session import new_output_dir
+from lumenset.sinks import versioned
+from lumenset.streaming import jobs as stream
 from lumenset.sources.tables import read_catalog, read_hub_features, read_hub_samples, read_store_tables, read_table
 
 # -- parameter choice ---------------------------------------------------------
@@ -344,3 +349,255 @@ def first_n_samples(
     if n == "half":
         n = rows.count() // 2
     return hub.first_n(rows, n).select("split", "source_file", "row_index", "label")
+
+
+def load_samples(
+    spark: SparkSession, root: str, repo_id: str | None = None, config_name: str | None = None, splits=None
+) -> DataFrame:
+    """All rows of one configuration with ``split_rank`` and the class names of its label column.
+
+    The names are also attached to the ``label``/``genre`` column metadata,
+    so they travel with the column into Parquet files written from it.
+    """
+    if repo_id is None or config_name is None:
+        repo_id, config_name = largest_config(spark, root, "label")
+    samples, features = _hub(spark, root)
+    rows = hub.with_split_rank(hub.select_config(samples, repo_id, config_name, splits))
+    label_col = label_column_of(spark, root, repo_id, config_name)
+    names = None
+    if label_col is not None:
+        names = hub.names_for(features, label_col)
+        rows = rows.join(names, hub.CONFIG_KEY, "left").withColumnRenamed("_names", "label_names")
+        found = (
+            features.where(
+                (F.col("repo_id") == repo_id) & (F.col("config_name") == config_name) & (F.col("feature") == label_col)
+            )
+            .select("names")
+            .first()
+        )
+        if found is not None:
+            rows = rows.withMetadata(label_col, {"names": list(found[0])})
+    else:
+        rows = rows.withColumn("label_names", F.lit(None).cast("array<string>"))
+    return rows.select(
+        "repo_id", "config_name", "split", "split_rank", "source_file", "row_index",
+        "image", "label", "genre", "objects", "label_names",
+    )
+
+
+def exportable_config(spark: SparkSession, root: str) -> tuple[str, str, str | None, bool]:
+    """The configuration to export when none is named: ``(repo, config, label column, objects)``.
+
+    Among configurations whose rows would all get safe, distinct file names,
+    the one with the most kinds of names (class and box), then the most rows.
+    """
+    samples, features = _hub(spark, root)
+    named = hub.assign_filenames(samples).withColumn("_fp", hub.row_fingerprint(samples))
+    per_name = named.groupBy(*hub.CONFIG_KEY, "image_filename").agg(F.count_distinct("_fp").alias("_variants"))
+    bad = per_name.groupBy(*hub.CONFIG_KEY).agg(
+        F.sum(((F.col("_variants") > 1) | hub.is_unsafe_name(F.col("image_filename"))).cast("int")).alias("_bad"),
+        F.sum("_variants").alias("_rows"),
+    )
+    kinds = features.groupBy(*hub.CONFIG_KEY).agg(
+        F.max(F.col("kind") == "class_label").alias("_lab"),
+        F.max(F.col("feature") == hub.CATEGORY_FEATURE).alias("_obj"),
+    )
+    row = (
+        bad.where(F.col("_bad") == 0)
+        .join(kinds, hub.CONFIG_KEY, "left")
+        .select(
+            *hub.CONFIG_KEY,
+            "_rows",
+            F.coalesce(F.col("_lab"), F.lit(False)).alias("_lab"),
+            F.coalesce(F.col("_obj"), F.lit(False)).alias("_obj"),
+        )
+        .orderBy(
+            (F.col("_lab").cast("int") + F.col("_obj").cast("int")).desc(),
+            F.col("_rows").desc(),
+            "repo_id",
+            "config_name",
+        )
+        .first()
+    )
+    if row is None:
+        raise ValueError("no hub configuration can be exported without name problems")
+    label_col = label_column_of(spark, root, row["repo_id"], row["config_name"]) if row["_lab"] else None
+    return row["repo_id"], row["config_name"], label_col, bool(row["_obj"])
+
+
+def prepare_dataset(
+    spark: SparkSession, root: str, repo_id: str | None = None, config_name: str | None = None,
+    label_col: str | None = None, objects: bool | None = None, limit: int | None = None, on_error: str = "null",
+) -> DataFrame:
+    if repo_id is None or config_name is None:
+        repo_id, config_name, label_col, objects = exportable_config(spark, root)
+    samples, features = _hub(spark, root)
+    prepared = exp.prepare_dataset(samples, features, repo_id, config_name, label_col, bool(objects), limit, on_error)
+    return prepared.select(
+        "split", "source_file", "row_index", "image_filename", "label", "label_name", "category_name", "jpeg"
+    )
+
+
+def normalize_images(spark: SparkSession, root: str, on_error: str = "null") -> DataFrame:
+    samples, _ = _hub(spark, root)
+    return exp.normalize_images(samples, on_error)
+
+
+def image_annotations(
+    spark: SparkSession, root: str, repo_id: str | None = None, config_name: str | None = None,
+    label_col: str | None = None, limit: int | None = None, on_error: str = "null",
+) -> DataFrame:
+    if repo_id is None or config_name is None:
+        repo_id, config_name = largest_config(spark, root, "label")
+        label_col = label_column_of(spark, root, repo_id, config_name)
+    samples, features = _hub(spark, root)
+    prepared = exp.prepare_dataset(samples, features, repo_id, config_name, label_col, False, limit, on_error, encode=False)
+    return hub.image_annotations(prepared)
+
+
+def object_annotations(
+    spark: SparkSession, root: str, repo_id: str | None = None, config_name: str | None = None,
+    limit: int | None = None, on_error: str = "null",
+) -> DataFrame:
+    if repo_id is None or config_name is None:
+        repo_id, config_name = largest_config(spark, root, "objects")
+    samples, features = _hub(spark, root)
+    prepared = exp.prepare_dataset(samples, features, repo_id, config_name, None, True, limit, on_error, encode=False)
+    return hub.object_annotations(prepared, on_error)
+
+
+def export_bundle(
+    spark: SparkSession, root: str, out_dir: str | None = None, shards: int = 2, repo_id: str | None = None,
+    config_name: str | None = None, label_col: str | None = None, objects: bool = False,
+    limit: int | None = None, on_error: str = "null",
+) -> DataFrame:
+    if repo_id is None or config_name is None:
+        repo_id, config_name, label_col, objects = exportable_config(spark, root)
+    out_dir = out_dir or new_output_dir(spark, "bundle")
+    samples, features = _hub(spark, root)
+    prepared = exp.prepare_dataset(samples, features, repo_id, config_name, label_col, objects, limit, on_error)
+    return exp.export_bundle(prepared, out_dir, shards, label_col is not None, objects, on_error)
+
+
+def export_many(spark: SparkSession, root: str, out_dir: str | None = None, specs=None) -> DataFrame:
+    """Export every (repo, config, class column) with a class-label names list, one bundle each."""
+    samples, features = _hub(spark, root)
+    if specs is None:
+        rows = (
+            features.where(F.col("kind") == "class_label")
+            .select("repo_id", "config_name", "feature")
+            .distinct()
+            .orderBy("repo_id", "config_name", "feature")
+            .collect()
+        )
+        specs = [exp.BundleSpec(r["repo_id"], r["config_name"], r["feature"]) for r in rows]
+    out_dir = out_dir or new_output_dir(spark, "bundles")
+    return exp.export_many(samples, features, specs, out_dir, shards=1, on_error="null")
+
+
+def validate_samples(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Problem rows of the hub samples; the flagged rows are written whole to a quarantine table."""
+    from lumenset.functions.codec import decodes, register_codec
+
+    register_codec(spark)
+    samples, features = _hub(spark, root)
+    flagged = hub.sample_problems(samples, features, decodes(F.col("image.bytes")))
+    quarantine_dir = quarantine_dir or new_output_dir(spark, "sample-quarantine")
+    back = pub.write_table(flagged, quarantine_dir)
+    return back.select(*hub.ROW_KEY, "problem")
+
+
+def hub_store_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Exported file names of every hub sample matched against the store's uploaded file names."""
+    samples, _ = _hub(spark, root)
+    exported = hub.assign_filenames(samples).select(*hub.CONFIG_KEY, "image_filename").distinct()
+    return hub.reconcile_with_store(exported, read_table(spark, root, "store_images"))
+
+
+def publish_dataset(
+    spark: SparkSession, root: str, out_dir: str | None = None, dataset_id: str | None = None
+) -> DataFrame:
+    d = dataset_id or largest_dataset(spark, root)
+    out_dir = out_dir or new_output_dir(spark, "publication")
+    return pub.publish_dataset(enr.enrich_tables(_store(spark, root), d), out_dir)
+
+
+def publish_all_datasets(
+    spark: SparkSession, root: str, out_dir: str | None = None, dataset_ids: list[str] | None = None
+) -> DataFrame:
+    out_dir = out_dir or new_output_dir(spark, "publications")
+    rows, _ = pub.publish_all_datasets(enr.enrich_tables(_store(spark, root)), out_dir, dataset_ids)
+    return rows
+
+
+def snapshot_store_tables(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return pub.snapshot_store_tables(spark, root, out_dir or new_output_dir(spark, "snapshot"))
+
+
+def dedup_keep_one(
+    spark: SparkSession, root: str, dataset_id: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    d = dataset_id or largest_dataset(spark, root)
+    t = _store(spark, root)
+    kept = dup.dedup_keep_one(t["store_images"], t["store_issues"], t["issue_types"], d)
+    return pub.write_table(kept, out_dir or new_output_dir(spark, "kept-images"))
+
+
+def validate_store_tables(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
+    t = _store(spark, root)
+    problems = qa.store_problems(t["store_images"], t["store_labels"], t["store_issues"], t["issue_types"])
+    back = pub.write_table(problems, quarantine_dir or new_output_dir(spark, "store-quarantine"))
+    return qa.validate_store_tables(back)
+
+
+def catalog_latest(spark: SparkSession, root: str, table: str | None = None, batch_id: str | None = None) -> DataFrame:
+    """Upsert the crawled records into the kept catalog table; a batch already merged changes nothing.
+
+    ``batch_id`` names the crawl batch (default: the input table path).
+    """
+    table = table or new_output_dir(spark, "catalog")
+    batch_id = batch_id or f"{root.rstrip('/')}/hub_catalog.parquet"
+    props = versioned.read_properties(spark, table)
+    merged_batches = list(props.get("batches", []))
+    current_version = versioned.latest_version(spark, table)
+    schema = cat.latest_records(read_catalog(spark, root)).schema
+    if batch_id in merged_batches:
+        return versioned.read_version(spark, table, schema)
+    current = versioned.read_version(spark, table, schema)
+    merged = cat.upsert_records(current, read_catalog(spark, root))
+    next_version = 0 if current_version is None else current_version + 1
+    versioned.write_version(merged, table, next_version, {"batches": merged_batches + [batch_id]})
+    return versioned.read_version(spark, table, schema, next_version)
+
+
+# -- streams ------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, name: str, out_dir: str | None, checkpoint: str | None) -> tuple[str, str]:
+    base = new_output_dir(spark, name)
+    return out_dir or f"{base}/out", checkpoint or f"{base}/checkpoint"
+
+
+def stream_issue_counts(spark: SparkSession, root: str, out_dir: str | None = None, checkpoint: str | None = None):
+    out, ck = _stream_dirs(spark, "stream-issue-counts", out_dir, checkpoint)
+    return stream.run_issue_counts(spark, root, out, ck).select("dataset_id", "issue_type", "day", "issues", "images")
+
+
+def stream_upload_counts(spark: SparkSession, root: str, out_dir: str | None = None, checkpoint: str | None = None):
+    out, ck = _stream_dirs(spark, "stream-upload-counts", out_dir, checkpoint)
+    return stream.run_upload_counts(spark, root, out, ck).select("dataset_id", "day", "images", "with_uri")
+
+
+def stream_catalog_latest(spark: SparkSession, root: str, table: str | None = None, checkpoint: str | None = None):
+    out, ck = _stream_dirs(spark, "stream-catalog", table, checkpoint)
+    return stream.run_catalog_latest(spark, root, out, ck)
+
+
+def stream_quarantine_labels(spark: SparkSession, root: str, out_dir: str | None = None, checkpoint: str | None = None):
+    out, ck = _stream_dirs(spark, "stream-labels", out_dir, checkpoint)
+    return stream.run_quarantine_labels(spark, root, out, ck).select("id", "dataset_id", "image_id", "reason")
+
+
+def stream_enrich(spark: SparkSession, root: str, out_dir: str | None = None, checkpoint: str | None = None):
+    out, ck = _stream_dirs(spark, "stream-enrich", out_dir, checkpoint)
+    return stream.run_enrich(spark, root, out, ck)

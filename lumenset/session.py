@@ -76,3 +76,45 @@ def is_local_path(path: str) -> bool:
 
 def ensure_dir(path: str) -> None:
     os.makedirs(local_path(path), exist_ok=True)
+
+
+_shipped: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executors' Python workers (once per session).
+
+    Jobs that run Python on executors (file writers, Python data sources)
+    need the package there. When it is not installed on the cluster, a zip of
+    it is added with ``addPyFile``, which Spark distributes to every executor.
+    """
+    key = id(spark.sparkContext)
+    if key in _shipped:
+        return
+    import hashlib
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    files = []
+    for dirpath, dirnames, filenames in os.walk(pkg_dir):
+        dirnames[:] = sorted(d for d in dirnames if d != "__pycache__")
+        for name in sorted(filenames):
+            if name.endswith(".py"):
+                files.append(os.path.join(dirpath, name))
+    digest = hashlib.sha256()
+    for path in files:
+        with open(path, "rb") as fh:
+            digest.update(path.encode() + fh.read())
+    root = shared_dir(spark)
+    base = local_path(root) if is_local_path(root) else tempfile.mkdtemp(prefix="lumenset-pkg-")
+    out_dir = os.path.join(base, "lumenset", "package")
+    os.makedirs(out_dir, exist_ok=True)
+    target = os.path.join(out_dir, f"lumenset-{digest.hexdigest()[:16]}.zip")
+    if not os.path.exists(target):
+        staged = f"{target}.{uuid.uuid4().hex}.partial"
+        with zipfile.ZipFile(staged, "w") as zf:
+            for path in files:
+                zf.write(path, os.path.relpath(path, os.path.dirname(pkg_dir)))
+        os.replace(staged, target)
+    spark.sparkContext.addPyFile(target)
+    _shipped.add(key)
