@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lumenset import schemas
 from lumenset.functions.paths import uri_stem
 from lumenset.operators.joins import bounded_broadcast, in_dataset
 
@@ -133,13 +132,6 @@ def nest_object_issues(issues: DataFrame, issue_types: DataFrame) -> DataFrame:
     return named.groupBy("dataset_id", "image_id").agg(sorted_list(object_issue_struct()).alias("object_issues"))
 
 
-ENRICHED_LIST_TYPES = {
-    "image_issues": schemas.ENRICHED["image_issues"].dataType,
-    "object_labels": schemas.ENRICHED["object_labels"].dataType,
-    "object_issues": schemas.ENRICHED["object_issues"].dataType,
-}
-
-
 # Reference SQL (DuckDB dialect) over views named like the tables.
 # ``{dataset_id}`` stands for a SQL expression giving the dataset id.
 

@@ -367,10 +367,6 @@ def object_annotations(prepared: DataFrame, on_error: str = "fail") -> DataFrame
     )
 
 
-def unsafe_names(named: DataFrame) -> Column:
-    return F.col("kept") & is_unsafe_name(F.col("image_filename"))
-
-
 # Reference SQL (DuckDB dialect) over views named like the tables.
 # Placeholders in braces stand for SQL expressions giving the parameter.
 

@@ -208,3 +208,11 @@ ENRICH_DATASET_SQL = (
     + ENRICH_ALL_DATASETS_SQL
     + ") WHERE dataset_id = {dataset_id}"
 )
+
+# Reference SQL for the published rows of every dataset: lists never null.
+PUBLISHED_ALL_DATASETS_SQL = (
+    "SELECT dataset_id, image_uri, image_label, coalesce(image_issues, []) AS image_issues, "
+    "coalesce(object_labels, []) AS object_labels, coalesce(object_issues, []) AS object_issues FROM ("
+    + ENRICH_ALL_DATASETS_SQL
+    + ")"
+)
