@@ -208,3 +208,15 @@ def test_export_rejects_unsafe_names(spark, medium, tmp_path):
     with pytest.raises(ExportRejected):
         runs.export_bundle(spark, medium, str(tmp_path / "x"), 1, *runs.largest_config(spark, medium, "both"), "label", True)
     assert not os.path.exists(tmp_path / "x")
+
+
+def test_export_many_reports_each_spec_and_reruns_cleanly(spark, medium, tmp_path):
+    out = str(tmp_path / "many")
+    first = {(r["repo_id"], r["label_column"]): tuple(r)[3:] for r in runs.export_many(spark, medium, out).collect()}
+    assert {v[0] for v in first.values()} <= {"written", "rejected"}
+    assert any(v[0] == "written" and v[1] > 0 for v in first.values())
+    assert all(v[1] == 0 for v in first.values() if v[0] == "rejected")
+    written = sorted(os.listdir(out))
+    again = {(r["repo_id"], r["label_column"]): tuple(r)[3:] for r in runs.export_many(spark, medium, out).collect()}
+    assert again == first
+    assert sorted(os.listdir(out)) == written
