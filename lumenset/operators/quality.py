@@ -468,3 +468,32 @@ SAMPLE_CANDIDATES_SQL = """
 SELECT id, image_id, category_display_name, bounding_box
 FROM store_labels WHERE dataset_id = {dataset_id} AND type = 'OBJECT'
 """
+
+VALIDATE_STORE_TABLES_SQL = f"""
+WITH p AS (
+  SELECT dataset_id, 'label_without_image' AS problem, 1 AS n FROM store_labels l
+  WHERE NOT EXISTS (SELECT 1 FROM store_images i WHERE i.dataset_id = l.dataset_id AND i.id = l.image_id)
+  UNION ALL
+  SELECT dataset_id, 'issue_without_image', 1 FROM store_issues s
+  WHERE NOT EXISTS (SELECT 1 FROM store_images i WHERE i.dataset_id = s.dataset_id AND i.id = s.image_id)
+  UNION ALL
+  SELECT dataset_id, 'unknown_issue_type', 1 FROM store_issues s
+  WHERE s.type_id IS NULL OR s.type_id NOT IN (SELECT id FROM issue_types)
+  UNION ALL
+  SELECT s.dataset_id, 'dangling_cause', 1 FROM store_issues s
+  WHERE s.cause IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM store_labels l WHERE l.id = s.cause AND l.dataset_id = s.dataset_id
+      AND l.image_id = s.image_id AND l.type = 'OBJECT')
+  UNION ALL
+  SELECT dataset_id, 'bad_box', 1 FROM store_labels
+  WHERE type = 'OBJECT'
+    AND NOT coalesce({_FOUR_NUMBERS} AND bounding_box[3] > 0 AND bounding_box[4] > 0, false)
+  UNION ALL
+  SELECT dataset_id, 'unknown_label_type', 1 FROM store_labels
+  WHERE type IS NULL OR type NOT IN ('IMAGE', 'OBJECT')
+  UNION ALL
+  SELECT dataset_id, 'repeated_issue', count(*) - 1 FROM store_issues
+  GROUP BY dataset_id, image_id, type_id, confidence, description, issue_subject_id, cause, created_at
+)
+SELECT dataset_id, problem, sum(n) AS rows FROM p GROUP BY ALL HAVING sum(n) > 0
+"""
