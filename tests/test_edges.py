@@ -218,3 +218,55 @@ def test_approximate_counts_within_five_percent(spark, medium):
     assert approx.keys() == exact.keys()
     for k, v in exact.items():
         assert abs(approx[k] - v) <= max(1, -(-v * 5 // 100))
+
+
+def _py_header(b):
+    if b is None:
+        return ("missing", None, None, None)
+    if b[:8] == b"\x89PNG\r\n\x1a\n" and len(b) >= 29:
+        w, h = struct.unpack(">II", b[16:24])
+        mode = {0: "L", 2: "RGB", 3: "P", 4: "LA", 6: "RGBA"}.get(b[25])
+        return ("png", mode, w, h)
+    if b[:2] == b"BM" and len(b) >= 30:
+        w, h = struct.unpack("<ii", b[18:26])
+        bits = struct.unpack("<H", b[28:30])[0]
+        return ("bmp", "RGB" if bits == 24 else None, abs(w), abs(h))
+    return ("unknown", None, None, None)
+
+
+def test_image_format_stats_match_brute_force(spark, medium):
+    import os
+
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(os.path.join(medium, "hub_samples.parquet"), columns=["repo_id", "image"]).to_pylist()
+    want = {}
+    for row in table:
+        b = None if row["image"] is None else row["image"]["bytes"]
+        fmt, mode, w, h = _py_header(b)
+        key = (row["repo_id"], fmt, mode)
+        n, ws, hs = want.get(key, (0, [], []))
+        want[key] = (n + 1, ws + ([w] if w is not None else []), hs + ([h] if h is not None else []))
+    got = {(r[0], r[1], r[2]): tuple(r[3:]) for r in H.image_format_stats(spark.read.parquet(os.path.join(medium, "hub_samples.parquet"))).collect()}
+    assert got.keys() == want.keys()
+    for k, (n, ws, hs) in want.items():
+        assert got[k] == (n, min(ws, default=None), max(ws, default=None), min(hs, default=None), max(hs, default=None))
+
+
+def test_box_area_quantiles_ranks(spark, medium):
+    from lumenset.sources.tables import read_table
+
+    labels = read_table(spark, medium, "store_labels")
+    areas = {}
+    for r in Q.valid_boxes(labels).collect():
+        areas.setdefault((r["dataset_id"], r["category_display_name"]), []).append(r["area"])
+    for r in Q.box_area_quantiles(labels).collect():
+        vals = sorted(areas[(r["dataset_id"], r["category_display_name"])])
+        n = len(vals)
+        assert r["boxes"] == n
+        for q, got in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
+            target = -(-int(q * n * 1000) // 1000) if q * n != int(q * n) else int(q * n)
+            ranks = [i + 1 for i, v in enumerate(vals) if v == got]
+            assert ranks, got
+            tol = max(1, 0.01 * n)
+            assert min(abs(k - max(target, 1)) for k in ranks) <= tol
