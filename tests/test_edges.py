@@ -270,3 +270,28 @@ def test_box_area_quantiles_ranks(spark, medium):
             assert ranks, got
             tol = max(1, 0.01 * n)
             assert min(abs(k - max(target, 1)) for k in ranks) <= tol
+
+
+def test_boxes_out_of_bounds_match_brute_force(spark, medium):
+    import os
+
+    import pyarrow.parquet as pq
+
+    path = os.path.join(medium, "hub_samples.parquet")
+    want = []
+    for row in pq.read_table(path).to_pylist():
+        b = None if row["image"] is None else row["image"]["bytes"]
+        fmt, _, w_img, h_img = _py_header(b)
+        if w_img is None or row["objects"] is None or row["objects"]["bbox"] is None:
+            continue
+        for i, box in enumerate(row["objects"]["bbox"]):
+            if box is None or len(box) != 4 or any(v is None for v in box):
+                continue
+            x, y, w, h = box
+            if w <= 0 or h <= 0 or x < 0 or y < 0 or x + w > w_img or y + h > h_img:
+                want.append((row["repo_id"], row["split"], row["source_file"], row["row_index"], i))
+    got = [
+        (r["repo_id"], r["split"], r["source_file"], r["row_index"], r["box_index"])
+        for r in H.boxes_out_of_bounds(spark.read.parquet(path)).collect()
+    ]
+    assert sorted(got) == sorted(want)
