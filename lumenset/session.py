@@ -14,7 +14,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the jobs rely on. Timestamps are handled as instants and
 # days are computed from epoch microseconds, so the session time zone does not
@@ -61,6 +61,17 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/lumenset/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the shared folder and read back.
+
+    The work is done once, survives the loss of executors, and Spark knows the size of the result
+    when it plans the next join.
+    """
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """The file-system path of a ``file:`` URI or plain path, for Python-side file I/O."""
     if path.startswith("file://"):
