@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lumenset.llm import line_dedup, mixing, near_dedup, packing, quality_rules
+from lumenset.llm import (
+    language_id,
+    line_dedup,
+    mixing,
+    near_dedup,
+    packing,
+    passages,
+    pseudonyms,
+    quality_rules,
+    top_k,
+    warc,
+)
 from lumenset.sources.tables import table_path
 
 
@@ -35,3 +46,28 @@ def mix_report(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Training sequences that hold all words of all documents."""
     return packing.pack_documents(_read(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten vectors nearest to each hundredth one."""
+    return top_k.nearest_to_every_hundredth(_read(spark, root, "embeddings"))
+
+
+def pseudonymized_documents(spark: SparkSession, root: str, key: bytes = pseudonyms.TRIAL_KEY) -> DataFrame:
+    """All documents with pseudonyms for personal data."""
+    return pseudonyms.pseudonymized_documents(_read(spark, root, "documents"), key)
+
+
+def passage_report(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the passages that an earlier one holds."""
+    return passages.without_repeated_passages(_read(spark, root, "documents"), digest=True)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """All pages written as WARC archives and read back."""
+    return warc.archived_pages(_read(spark, root, "pages"))
+
+
+def language_report(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document."""
+    return language_id.language_report(_read(spark, root, "documents"))
