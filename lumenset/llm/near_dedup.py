@@ -80,21 +80,24 @@ def _binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer((offsets * 8).astype(np.int32)), pa.py_buffer(data)])
 
 
+def _least(values: np.ndarray, offsets: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``count`` hashes of each text, with offsets."""
+    sizes = np.diff(offsets)
+    rank = np.arange(len(values)) - np.repeat(offsets[:-1], sizes)
+    return values[rank < count], np.concatenate(([0], np.cumsum(np.minimum(sizes, count))))
+
+
 def _sketches(batches: Iterator[pa.RecordBatch], run: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         values, offsets = text_sets(batch.column("text"), run)
         sizes = np.diff(offsets)
-        rank = np.arange(len(values)) - np.repeat(offsets[:-1], sizes)
         with np.errstate(over="ignore"):
             spread = np.concatenate(([0], np.cumsum(mix(values ^ np.uint64(0xA5A5A5A5A5A5A5A5)), dtype=np.uint64)))
             marks = spread[offsets[1:]] - spread[offsets[:-1]]
             plain = np.concatenate(([0], np.cumsum(values, dtype=np.uint64)))
             other = plain[offsets[1:]] - plain[offsets[:-1]]
 
-        def least(count: int, values=values, sizes=sizes, rank=rank) -> tuple[np.ndarray, np.ndarray]:
-            return values[rank < count], np.concatenate(([0], np.cumsum(np.minimum(sizes, count))))
-
-        listed, at = least(LISTED)
+        listed, at = _least(values, offsets, LISTED)
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
@@ -102,16 +105,15 @@ def _sketches(batches: Iterator[pa.RecordBatch], run: int) -> Iterator[pa.Record
                 pa.array(marks.view(np.int64)),
                 pa.array(other.view(np.int64)),
                 pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(listed.view(np.int64))),
-                _binaries(*least(SKETCH)),
             ],
-            names=["doc_id", "n_shingles", "mark", "other_mark", "listed", "sketch"],
+            names=["doc_id", "n_shingles", "mark", "other_mark", "listed"],
         )
 
 
 def sketch_documents(docs: DataFrame, run: int = RUN_WORDS) -> DataFrame:
-    """Set size, set hash and sketches of each row of ``docs`` (doc_id, text)."""
+    """Set size, set hash and least hashes of each row of ``docs`` (doc_id, text)."""
     return docs.mapInArrow(
-        lambda batches: _sketches(batches, run), "doc_id long, n_shingles long, mark long, other_mark long, listed array<long>, sketch binary"
+        lambda batches: _sketches(batches, run), "doc_id long, n_shingles long, mark long, other_mark long, listed array<long>"
     )
 
 
@@ -235,15 +237,22 @@ def _list_entries(sets: DataFrame, percent: int) -> DataFrame:
     return paired.select("doc_id", "value", "block", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("two"))
 
 
-def _confirm(docs: DataFrame, pairs: DataFrame, percent: int, run: int) -> DataFrame:
-    """The pairs (a, b) that are linked by their full sets."""
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "unsure-documents")
+def _sets_of(docs: DataFrame, ids: DataFrame, run: int, count: int | None = None) -> DataFrame:
+    """The least ``count`` hashes (or all) of the documents with these ids: ``doc_id``, ``n_shingles`` and ``sketch``."""
 
-    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _binaries(*text_sets(batch.column("text"), run))], names=["doc_id", "full"])
+            values, offsets = text_sets(batch.column("text"), run)
+            kept = _binaries(*(_least(values, offsets, count) if count else (values, offsets)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(offsets), pa.int64()), kept], names=["doc_id", "n_shingles", "sketch"])
 
-    sets = stored(docs.join(ids, "doc_id", "left_semi").mapInArrow(full, "doc_id long, full binary"), "full-sets")
+    few = stored(ids.select("doc_id").distinct(), "candidate-ids")
+    return stored(docs.join(few, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, n_shingles long, sketch binary"), "candidate-sets")
+
+
+def _confirm(docs: DataFrame, pairs: DataFrame, percent: int, run: int) -> DataFrame:
+    """The pairs (a, b) that are linked by their full sets."""
+    sets = _sets_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), run)
 
     def linked(one: pa.Array, two: pa.Array) -> pa.Array:
         def alike(a: bytes, b: bytes) -> bool:
@@ -253,8 +262,8 @@ def _confirm(docs: DataFrame, pairs: DataFrame, percent: int, run: int) -> DataF
 
         return pa.array([alike(a, b) for a, b in zip(one.to_pylist(), two.to_pylist(), strict=True)], pa.bool_())
 
-    both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("full").alias("full_a")), "a")
-    both = both.join(sets.select(F.col("doc_id").alias("b"), F.col("full").alias("full_b")), "b")
+    both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("sketch").alias("full_a")), "a")
+    both = both.join(sets.select(F.col("doc_id").alias("b"), F.col("sketch").alias("full_b")), "b")
     return both.where(F.arrow_udf(linked, "boolean")("full_a", "full_b")).select("a", "b")
 
 
@@ -270,8 +279,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT, run:
     sets = documents.where("n_shingles > 0").groupBy(key).agg(F.min("doc_id").alias("first_id"))
     sets = stored(sets, "equal-sets")
     firsts = sets.select(F.col("first_id").alias("doc_id"))
-    entries = _list_entries(documents.join(firsts, "doc_id", "left_semi"), percent)
-    rows = entries.join(documents.select("doc_id", "n_shingles", "sketch"), "doc_id")
+    entries = stored(_list_entries(documents.join(firsts, "doc_id", "left_semi"), percent), "sketch-lists")
+    rows = entries.join(_sets_of(docs, entries, run, SKETCH), "doc_id")
     rows = rows.repartition("value", "one", "two").sortWithinPartitions("value", "one", "two")
     pairs = stored(rows.mapInArrow(_compare_lists(percent), "a long, b long, sure boolean").distinct(), "similar-pairs")
     links = pairs.where("sure").select("a", "b").unionByName(_confirm(docs, pairs.where("not sure").select("a", "b"), percent, run))
