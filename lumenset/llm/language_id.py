@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumenset.llm.words import split_words
+from lumenset.llm.words import by_slices, sliced, split_words
 from lumenset.session import ship_package
 
 UNKNOWN = "und"
@@ -67,7 +67,7 @@ def _word_table(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in by_slices(batches):
         for lang in batch.column("lang").unique().to_pylist():
             words, codes, _ = _word_table(batch.column("text").filter(pc.equal(batch.column("lang"), lang)))
             cells, word = _runs(words)
@@ -133,7 +133,7 @@ def predict(docs: DataFrame, model: Model | None) -> DataFrame:
     """``docs`` (text and any others) with struct ``language``: ``lang``, ``score`` and ``ambiguous``."""
     ship_package(docs.sparkSession)
 
-    def of(texts: pa.Array) -> pa.Array:
+    def guess(texts: pa.Array) -> pa.Array:
         lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
         if model is None:
             best, score, lead = np.zeros(len(texts), int), np.zeros(len(texts)), np.zeros(len(texts))
@@ -147,6 +147,9 @@ def predict(docs: DataFrame, model: Model | None) -> DataFrame:
             names=["lang", "score", "ambiguous"],
         )
 
+    def of(texts: pa.Array) -> pa.Array:
+        return sliced(guess)(texts)
+
     return docs.withColumn("language", F.arrow_udf(of, "struct<lang: string, score: double, ambiguous: boolean>")("text"))
 
 

@@ -29,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lumenset.llm.words import hash_words, mix, owners, split_words, window_hashes, window_starts
+from lumenset.llm.words import by_slices, hash_words, mix, owners, split_words, window_hashes, window_starts
 from lumenset.operators.components import connected_components
 from lumenset.session import ship_package, stored
 
@@ -88,7 +88,7 @@ def _least(values: np.ndarray, offsets: np.ndarray, count: int) -> tuple[np.ndar
 
 
 def _sketches(batches: Iterator[pa.RecordBatch], run: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in by_slices(batches):
         values, offsets = text_sets(batch.column("text"), run)
         sizes = np.diff(offsets)
         with np.errstate(over="ignore"):
@@ -241,7 +241,7 @@ def _sets_of(docs: DataFrame, ids: DataFrame, run: int, count: int | None = None
     """The least ``count`` hashes (or all) of the documents with these ids: ``doc_id``, ``n_shingles`` and ``sketch``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_slices(batches):
             values, offsets = text_sets(batch.column("text"), run)
             kept = _binaries(*(_least(values, offsets, count) if count else (values, offsets)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(offsets), pa.int64()), kept], names=["doc_id", "n_shingles", "sketch"])

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumenset.llm.words import hash_words, split_words, window_hashes, window_starts
+from lumenset.llm.words import by_slices, hash_words, split_words, window_hashes, window_starts
 from lumenset.session import ship_package
 
 RUN_WORDS = 13
@@ -118,7 +118,7 @@ class _Search:
 
     def probes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every position's block, sent to the part of the index that its hash belongs to."""
-        for batch in batches:
+        for batch in by_slices(batches):
             words, offsets = split_words(batch.column("text"))
             fits = window_starts(offsets, self.block)
             text, place = (x[: len(fits)][fits] for x in _place_in_text(offsets))

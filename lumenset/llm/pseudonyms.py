@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lumenset.llm.words import sliced
 from lumenset.session import ship_package
 
 ROUNDS = 8
@@ -146,12 +147,15 @@ def pseudonymize(text: str, key: bytes, back: bool = False) -> tuple[str, int]:
 def with_pseudonyms(text: Column, key: bytes, back: bool = False) -> Column:
     """Struct of the changed ``text`` and the number ``n_replaced`` for a text column."""
 
-    def of(texts: pa.Array) -> pa.Array:
+    def change(texts: pa.Array) -> pa.Array:
         done = [(None, 0) if t is None else pseudonymize(t, key, back) for t in texts.to_pylist()]
         return pa.StructArray.from_arrays(
             [pa.array([t for t, _ in done], pa.string()), pa.array([n for _, n in done], pa.int64())], names=["text", "n_replaced"]
         )
 
+    def of(texts: pa.Array) -> pa.Array:
+        return sliced(change)(texts)
+
     return F.arrow_udf(of, "struct<text: string, n_replaced: bigint>")(text)
 
 

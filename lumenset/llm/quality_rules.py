@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lumenset.llm.words import hash_words, owners, split_words, window_hashes, window_starts
+from lumenset.llm.words import hash_words, owners, sliced, split_words, window_hashes, window_starts
 from lumenset.session import ship_package, stored
 
 MIN_WORDS = 10
@@ -99,7 +99,7 @@ def measures(text: Column) -> Column:
     """Struct of measures of a text column."""
 
     def of(texts: pa.Array) -> pa.Array:
-        return measure_texts(texts)
+        return sliced(measure_texts)(texts)
 
     return F.arrow_udf(of, f"struct<{_MEASURES_DDL}>")(text)
 

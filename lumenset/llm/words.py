@@ -8,6 +8,8 @@ A null text has no words.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,6 +18,36 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+#: Text worked on at once; the arrays made from it take many times its size.
+SLICE_BYTES = 4 << 20
+
+
+def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Start and length of consecutive parts of a text column that hold `SLICE_BYTES` or a single text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64)
+    start = 0
+    while start < len(ends):
+        before = int(ends[start - 1]) if start else 0
+        stop = max(int(np.searchsorted(ends, before + SLICE_BYTES, side="right")), start + 1)
+        yield start, stop - start
+        start = stop
+
+
+def by_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches cut down to `slices` of their column ``text``."""
+    for batch in batches:
+        for start, length in slices(batch.column("text")):
+            yield batch.slice(start, length)
+
+
+def sliced(work: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
+    """``work`` on a text column, done slice by slice."""
+
+    def whole(texts: pa.Array) -> pa.Array:
+        parts = [work(texts.slice(start, length)) for start, length in slices(texts)]
+        return pa.concat_arrays(parts) if parts else work(texts)
+
+    return whole
 
 
 def count_words(text: Column) -> Column:
