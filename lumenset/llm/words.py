@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 #: Text worked on at once; the arrays made from it take many times its size.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
