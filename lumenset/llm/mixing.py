@@ -31,7 +31,7 @@ POINTS, STEP = 2**31, 1327217885
 #: Parts of the unit interval by which slots and sources are joined.
 CELLS = 4096
 #: Rows that one task puts in order at most, on average.
-ORDERED_ROWS = 20_000
+ORDERED_ROWS = 2_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple = WEIGHTS, share: float = TOTAL_SHARE, most: float = MAX_REPEATS) -> DataFrame:
