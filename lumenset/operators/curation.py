@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumenset.functions.paths import uri_stem
-from lumenset.operators.joins import bounded_broadcast, in_dataset
+from lumenset.operators.joins import in_dataset
 
 IMAGE = "IMAGE"
 OBJECT = "OBJECT"
@@ -73,7 +73,7 @@ def name_issue_types(issues: DataFrame, issue_types: DataFrame) -> DataFrame:
     An inner equi-join on the numeric type id. The type table is a bounded
     lookup and is broadcast after a size check.
     """
-    types = bounded_broadcast(
+    types = (
         issue_types.select(F.col("id").cast("bigint").alias("_type_id"), F.col("name").alias("issue_type"))
     )
     return issues.join(types, issues["type_id"] == types["_type_id"], "inner").drop("_type_id")

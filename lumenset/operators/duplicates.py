@@ -5,15 +5,8 @@ duplicate group. Groups can share images, so images linked through any chain
 of shared groups form one cluster: the connected components of the bipartite
 image-group graph, per dataset.
 
-Components are found with iterative min-label propagation on DataFrames: every
-image starts labelled with its own id; each round, a group takes the least
-label of its images and each image the least label of its groups, followed by
-one pointer-jumping step (an image adopts its label's label), which shortens
-long chains quickly. Rounds continue until no label changes; every few rounds
-the labels are checkpointed to the shared checkpoint folder so the lineage
-stays short and a lost executor recomputes at most a few rounds. All steps are
-aggregations with map-side partial minima, so a group holding a large share of
-all rows is never gathered into one task.
+Every image is linked to the least image of each of its groups, and
+:func:`lumenset.operators.components.connected_components` follows the links, however long the chains are.
 """
 
 from __future__ import annotations
@@ -21,12 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lumenset.operators.components import connected_components
 from lumenset.operators.curation import name_issue_types
 from lumenset.operators.joins import in_dataset
-from lumenset.session import shared_dir
-
-MAX_ROUNDS = 100
-CHECKPOINT_EVERY = 3
 
 
 def duplicate_links(issues: DataFrame, issue_types: DataFrame, image_level_only: bool = False) -> DataFrame:
@@ -51,40 +41,13 @@ def duplicate_group_members(issues: DataFrame, issue_types: DataFrame) -> DataFr
     )
 
 
-def connected_images(links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_images(links: DataFrame) -> DataFrame:
     """``(dataset_id, image_id, cluster_id)``: cluster_id is the least image id of the image's component."""
-    spark = links.sparkSession
-    shared_dir(spark)  # make sure a checkpoint folder exists
-    links = links.checkpoint(eager=True)
-    labels = links.select("dataset_id", "image_id", F.col("image_id").alias("label")).distinct()
-    for round_no in range(1, max_rounds + 1):
-        group_min = (
-            links.join(labels, ["dataset_id", "image_id"])
-            .groupBy("dataset_id", "group_id")
-            .agg(F.min("label").alias("glabel"))
-        )
-        proposed = (
-            links.join(group_min, ["dataset_id", "group_id"])
-            .groupBy("dataset_id", "image_id")
-            .agg(F.min("glabel").alias("label"))
-        )
-        jump = proposed.select("dataset_id", F.col("image_id").alias("label"), F.col("label").alias("jumped"))
-        new_labels = proposed.join(jump, ["dataset_id", "label"], "left").select(
-            "dataset_id", "image_id", F.least(F.col("label"), F.coalesce(F.col("jumped"), F.col("label"))).alias("label")
-        )
-        new_labels = new_labels.checkpoint(eager=True) if round_no % CHECKPOINT_EVERY == 0 else new_labels.cache()
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), ["dataset_id", "image_id"])
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels.unpersist()
-        labels = new_labels
-        if changed == 0:
-            return labels.withColumnRenamed("label", "cluster_id")
-    raise RuntimeError(f"duplicate clusters did not converge in {max_rounds} rounds")
+    group = ["dataset_id", "group_id"]
+    first = links.groupBy(*group).agg(F.min("image_id").alias("first_id"))
+    ends = [F.struct("dataset_id", F.col(c).alias("image_id")).alias(c) for c in ("image_id", "first_id")]
+    found = connected_components(links.join(first, group).select(*ends))
+    return found.select("node.dataset_id", "node.image_id", F.col("component.image_id").alias("cluster_id"))
 
 
 def duplicate_clusters(issues: DataFrame, issue_types: DataFrame, dataset_id: str | None = None) -> DataFrame:

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumenset.functions.boxes import is_four_numbers
+from lumenset.functions.codec import picture_size, register_codec
 from lumenset.functions.headers import image_format, image_mode, image_size
 from lumenset.functions.paths import generated_filename, has_kept_extension, is_unsafe_name
-from lumenset.operators.joins import bounded_broadcast
+
 from lumenset.operators.positions import first_n_by
 
 CONFIG_KEY = ["repo_id", "config_name"]
@@ -53,7 +54,7 @@ def with_split_rank(samples: DataFrame) -> DataFrame:
         (F.row_number().over(Window.partitionBy(*CONFIG_KEY).orderBy("split")) + 2).alias("_other_rank"),
     )
     standard = F.when(F.col("split") == "train", 0).when(F.col("split") == "validation", 1).when(F.col("split") == "test", 2)
-    joined = samples.join(bounded_broadcast(ranked), [*CONFIG_KEY, "split"], "left")
+    joined = samples.join(ranked, [*CONFIG_KEY, "split"], "left")
     return joined.select(
         *samples.columns,
         F.coalesce(standard, F.col("_other_rank")).cast("int").alias("split_rank"),
@@ -120,7 +121,7 @@ def filename_collisions(samples: DataFrame) -> DataFrame:
 
 def names_for(features: DataFrame, feature: str) -> DataFrame:
     """``(repo_id, config_name, names)`` of one feature, ready for a broadcast join."""
-    return bounded_broadcast(
+    return (
         features.where(F.col("feature") == feature).select(*CONFIG_KEY, F.col("names").alias("_names"))
     )
 
@@ -198,7 +199,7 @@ def decode_object_categories(
     rows = samples if keep_all else samples.where(F.col("objects").isNotNull())
     verdicts = detect_index_base(rows) if verdicts is None else verdicts
     names = names_for(features, CATEGORY_FEATURE)
-    v = bounded_broadcast(verdicts.select(*CONFIG_KEY, F.col("verdict").alias("_verdict")))
+    v = verdicts.select(*CONFIG_KEY, F.col("verdict").alias("_verdict"))
     joined = rows.join(names, CONFIG_KEY, "left").join(v, CONFIG_KEY, "left")
     eff = effective_category_names(F.col("_names"), F.col("_verdict"))
     decoded = F.when(
@@ -216,7 +217,7 @@ def hub_class_balance(samples: DataFrame, features: DataFrame) -> DataFrame:
         F.when(F.col("label").isNotNull(), F.lit("label")).otherwise(F.lit("genre")).alias("label_column"),
         F.coalesce(F.col("label"), F.col("genre")).alias("_value"),
     )
-    names = bounded_broadcast(
+    names = (
         features.where(F.col("feature").isin(*LABEL_COLUMNS)).select(
             *CONFIG_KEY, F.col("feature").alias("label_column"), F.col("names").alias("_names")
         )
@@ -301,7 +302,9 @@ def with_header_facts(samples: DataFrame) -> DataFrame:
     b = F.col("image.bytes")
     fmt = image_format(b)
     out = samples.withColumn("format", fmt)
-    w, h = image_size(b, F.col("format"))
+    register_codec(samples.sparkSession)
+    by_codec = F.col("format").isin("jpeg", "tiff")
+    w, h = (F.when(by_codec, decoded).otherwise(read) for decoded, read in zip(picture_size(b), image_size(b, F.col("format")), strict=True))
     return out.withColumn("mode", image_mode(b, F.col("format"))).withColumn("width", w).withColumn("height", h)
 
 
@@ -520,7 +523,7 @@ def sample_problems(samples: DataFrame, features: DataFrame, decodes: Column | N
         .where(F.col("_variants") > 1)
         .select(*CONFIG_KEY, "image_filename", F.lit(True).alias("_collides"))
     )
-    verdicts = bounded_broadcast(detect_index_base(samples).select(*CONFIG_KEY, F.col("verdict").alias("_verdict")))
+    verdicts = detect_index_base(samples).select(*CONFIG_KEY, F.col("verdict").alias("_verdict"))
     label_names = names_for(features, "label").withColumnRenamed("_names", "_label_names")
     genre_names = names_for(features, "genre").withColumnRenamed("_names", "_genre_names")
     box_names = names_for(features, CATEGORY_FEATURE).withColumnRenamed("_names", "_box_names")

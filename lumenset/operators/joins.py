@@ -1,29 +1,10 @@
-"""Join helpers shared by the operators."""
+"""Row selection shared by the operators."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup table may have and still be broadcast.
-# Lookup tables (issue types, class-name lists) are bounded by the number of
-# types or dataset configurations, not by the number of images.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The size is checked with a bounded count (it stops reading at
-    ``max_rows + 1`` rows). A larger table is returned unmarked, so the join
-    falls back to a shuffle join and nothing oversized is sent to every
-    executor.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def in_dataset(df: DataFrame, dataset_id: str | None) -> DataFrame:
     """Rows of one dataset, selected by a column predicate that reaches the scan."""
     if dataset_id is None:

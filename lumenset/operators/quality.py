@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lumenset.functions.boxes import corners, has_area, is_four_numbers
 from lumenset.operators.curation import IMAGE, OBJECT, name_issue_types
-from lumenset.operators.joins import bounded_broadcast, in_dataset
+from lumenset.operators.joins import in_dataset
 
 
 def _image_keys(images: DataFrame) -> DataFrame:
@@ -234,7 +234,7 @@ def dataset_counts(images: DataFrame, labels: DataFrame, issues: DataFrame, issu
         F.count(F.when(F.col("type") == IMAGE, 1)).alias("image_labels"),
         F.count(F.when(F.col("type") == OBJECT, 1)).alias("boxes"),
     )
-    types = bounded_broadcast(issue_types.select(F.col("id").cast("bigint").alias("_tid")))
+    types = issue_types.select(F.col("id").cast("bigint").alias("_tid"))
     typed = issues.join(types, issues["type_id"] == types["_tid"], "left")
     known = F.col("_tid").isNotNull()
     iss = typed.groupBy("dataset_id").agg(
@@ -306,7 +306,7 @@ def store_problems(images: DataFrame, labels: DataFrame, issues: DataFrame, issu
     iss_cols = issues.columns
     label_without_image = labels.join(keys, ["dataset_id", "image_id"], "left_anti").select(*lab_cols)
     issue_without_image = issues.join(keys, ["dataset_id", "image_id"], "left_anti").select(*iss_cols)
-    types = bounded_broadcast(issue_types.select(F.col("id").cast("bigint").alias("_tid")))
+    types = issue_types.select(F.col("id").cast("bigint").alias("_tid"))
     unknown_type = issues.join(types, issues["type_id"] == types["_tid"], "left_anti").select(*iss_cols)
     lab = labels.select(
         F.col("id").alias("_lid"), F.col("dataset_id").alias("_lds"), F.col("image_id").alias("_limg"), F.col("type").alias("_ltype")

@@ -553,10 +553,10 @@ def validate_store_tables(spark: SparkSession, root: str, quarantine_dir: str |
 def catalog_latest(spark: SparkSession, root: str, table: str | None = None, batch_id: str | None = None) -> DataFrame:
     """Upsert the crawled records into the kept catalog table; a batch already merged changes nothing.
 
-    ``batch_id`` names the crawl batch (default: the input table path).
+    ``batch_id`` names the crawl batch (default: a digest of its records, so a new crawl at the same path is merged).
     """
     table = table or new_output_dir(spark, "catalog")
-    batch_id = batch_id or f"{root.rstrip('/')}/hub_catalog.parquet"
+    batch_id = batch_id or cat.crawl_digest(read_catalog(spark, root))
     props = versioned.read_properties(spark, table)
     merged_batches = list(props.get("batches", []))
     current_version = versioned.latest_version(spark, table)

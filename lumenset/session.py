@@ -40,7 +40,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for job output and checkpoints.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    when neither is set, a private folder is made and registered.
+    when neither is set, a private folder is made and registered in local mode,
+    and a cluster is refused, as its machines would write to different places.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
@@ -50,6 +51,8 @@ def shared_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     local = tempfile.mkdtemp(prefix="lumenset-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
