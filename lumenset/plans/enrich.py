@@ -36,12 +36,11 @@ def _nonempty(list_col: F.Column) -> F.Column:
     return F.when(F.size(list_col) > 0, list_col)
 
 
-def per_image_lists(labels: DataFrame, issues: DataFrame, issue_types: DataFrame) -> DataFrame:
-    """One row per (dataset_id, image_id) that has labels or typed issues, with its four lists.
+def list_elements(labels: DataFrame, issues: DataFrame, issue_types: DataFrame) -> DataFrame:
+    """Labels and typed issues in one row shape: the key, and the element in the column of its list.
 
-    ``image_label_list`` keeps each image label (null names included) wrapped
-    in a struct so that it survives ``collect_list``; the other three lists are
-    sorted and null when empty.
+    The columns are ``il`` (image label), ``ol`` (box), ``ii`` (image issue) and ``oi`` (box issue);
+    an image label is wrapped in a struct so that null names survive ``collect_list``.
     """
     none = {
         "il": F.lit(None).cast(_IMAGE_LABEL),
@@ -65,9 +64,16 @@ def per_image_lists(labels: DataFrame, issues: DataFrame, issue_types: DataFrame
         F.when(F.col("cause").isNull(), image_issue_struct()).alias("ii"),
         F.when(F.col("cause").isNotNull(), object_issue_struct()).alias("oi"),
     )
+    return label_rows.unionByName(issue_rows)
+
+
+def nest_elements(elements: DataFrame) -> DataFrame:
+    """One row per (dataset_id, image_id) of :func:`list_elements`, with its four lists.
+
+    All lists but ``image_label_list`` are sorted, and null when empty.
+    """
     return (
-        label_rows.unionByName(issue_rows)
-        .groupBy("dataset_id", "image_id")
+        elements.groupBy("dataset_id", "image_id")
         .agg(
             F.collect_list("il").alias("image_label_list"),
             F.sort_array(F.collect_list("ol")).alias("object_labels"),
@@ -83,6 +89,18 @@ def per_image_lists(labels: DataFrame, issues: DataFrame, issue_types: DataFrame
     )
 
 
+def attach_elements(images: DataFrame, elements: DataFrame, keep_image_id: bool = False) -> DataFrame:
+    """The images with their nested elements, one row per image label (one in all if there is none)."""
+    keyed = images.select("dataset_id", F.col("id").alias("image_id"), "image_uri")
+    rows = keyed.join(nest_elements(elements), ["dataset_id", "image_id"], "left").select(
+        "*", F.explode_outer("image_label_list").alias("il")
+    )
+    lists = ["image_issues", "object_labels", "object_issues"]
+    return rows.select(
+        "dataset_id", "image_uri", "il.image_label", *lists, *(["image_id"] if keep_image_id else [])
+    )
+
+
 def enrich(
     images: DataFrame,
     labels: DataFrame,
@@ -98,32 +116,9 @@ def enrich(
     ``dataset_id`` column; ``keep_image_id`` adds the image id as the last
     column, for tables that are later updated per image.
     """
-    imgs = in_dataset(images, dataset_id).select(
-        "dataset_id", F.col("id").alias("image_id"), "image_uri"
-    )
-    lists = per_image_lists(in_dataset(labels, dataset_id), in_dataset(issues, dataset_id), issue_types)
-    joined = imgs.join(lists, ["dataset_id", "image_id"], "left")
-    exploded = joined.select(
-        "dataset_id",
-        "image_id",
-        "image_uri",
-        F.explode_outer("image_label_list").alias("il"),
-        "image_issues",
-        "object_labels",
-        "object_issues",
-    )
-    cols = [
-        F.col("image_uri"),
-        F.col("il.image_label").alias("image_label"),
-        F.col("image_issues"),
-        F.col("object_labels"),
-        F.col("object_issues"),
-    ]
-    if dataset_id is None:
-        cols.insert(0, F.col("dataset_id"))
-    if keep_image_id:
-        cols.append(F.col("image_id"))
-    return exploded.select(*cols)
+    elements = list_elements(in_dataset(labels, dataset_id), in_dataset(issues, dataset_id), issue_types)
+    rows = attach_elements(in_dataset(images, dataset_id), elements, keep_image_id)
+    return rows if dataset_id is None else rows.drop("dataset_id")
 
 
 def enrich_tables(tables: dict[str, DataFrame], dataset_id: str | None = None) -> DataFrame:

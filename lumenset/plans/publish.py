@@ -9,11 +9,15 @@ partition overwrite, so only the datasets in the run are replaced.
 
 from __future__ import annotations
 
+import time
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenset import schemas
-from lumenset.plans.enrich import conform_schema, fill_empty_lists
+from lumenset.plans.enrich import conform_schema, enrich_tables, fill_empty_lists
+from lumenset.sinks.versioned import _fs
 from lumenset.sources.tables import check_table_schema, table_path
 
 # Rows per Parquet file of a publication; bounds file size for readers.
@@ -38,23 +42,31 @@ def publish_dataset(enriched: DataFrame, out_dir: str, max_rows_per_file: int =
 
 
 def publish_all_datasets(
-    enriched_all: DataFrame,
+    tables: dict[str, DataFrame],
     out_dir: str,
     dataset_ids: list[str] | None = None,
     max_rows_per_file: int = MAX_ROWS_PER_FILE,
 ) -> tuple[DataFrame, DataFrame]:
     """Publish every dataset (or ``dataset_ids``) into ``out_dir/dataset_id=<id>/``.
 
-    Partitions of datasets not in this run are left untouched. Returns the
-    published rows read back and ``(dataset_id, rows)`` counts of what was
+    ``tables`` are the curation tables by name. Partitions of datasets not in this run are left
+    untouched. Returns the published rows read back and ``(dataset_id, rows)`` counts of what was
     written, taken from the written files.
     """
-    spark = enriched_all.sparkSession
-    rows = published_rows(enriched_all, with_dataset=True)
     if dataset_ids is not None:
-        rows = rows.where(F.col("dataset_id").isin(list(dataset_ids)))
+        wanted = F.col("dataset_id").isin(list(dataset_ids))
+        tables = {name: df.where(wanted) if "dataset_id" in df.columns else df for name, df in tables.items()}
+    return write_datasets(enrich_tables(tables), tables["store_images"].select("dataset_id"), out_dir, max_rows_per_file)
+
+
+def write_datasets(
+    enriched: DataFrame, datasets: DataFrame, out_dir: str, max_rows_per_file: int = MAX_ROWS_PER_FILE
+) -> tuple[DataFrame, DataFrame]:
+    """Write enriched rows partitioned by dataset; returns the rows of ``datasets`` read back, and their counts."""
+    spark = enriched.sparkSession
     (
-        rows.repartition("dataset_id")
+        published_rows(enriched, with_dataset=True)
+        .hint("rebalance", "dataset_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_rows_per_file)
@@ -62,43 +74,46 @@ def publish_all_datasets(
         .parquet(out_dir)
     )
     back = spark.read.schema(schemas.ENRICHED_WITH_DATASET).parquet(out_dir)
-    published = enriched_all.select("dataset_id").distinct()
-    if dataset_ids is not None:
-        published = published.where(F.col("dataset_id").isin(list(dataset_ids)))
-    back = back.join(published, "dataset_id", "left_semi").select(*schemas.ENRICHED_WITH_DATASET.fieldNames())
-    counts = back.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("rows"))
-    return back, counts
+    back = back.join(datasets.distinct(), "dataset_id", "left_semi").select(*schemas.ENRICHED_WITH_DATASET.fieldNames())
+    return back, back.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("rows"))
+
+
+#: The table of row counts that is written last and so marks a snapshot as complete.
+ROW_COUNTS = "row_counts"
 
 
 def snapshot_store_tables(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Write one snapshot of the four curation tables under ``out_dir``; return rows per table and dataset.
 
-    Every table's stored schema is checked against its declared schema before
-    anything is written. Tables with a ``dataset_id`` are partitioned by it.
-    The counts are read back from the snapshot.
+    Every table's stored schema is checked against its declared schema, and the files of all tables are
+    listed, before anything is written. Tables with a ``dataset_id`` are partitioned by it. A snapshot
+    gets a folder of its own and counts once its row counts are written, so :func:`snapshot_path` goes
+    from one whole snapshot to the next. The counts are read back from the written tables.
     """
     for name in schemas.STORE_TABLES:
         check_table_schema(spark, table_path(root, name), schemas.TABLES[name], name)
+    tables = {name: spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name)) for name in schemas.STORE_TABLES}
+    target = f"{out_dir.rstrip('/')}/snapshot={time.time_ns()}"
     counts = []
-    for name in schemas.STORE_TABLES:
-        declared = schemas.TABLES[name]
-        df = spark.read.schema(declared).parquet(table_path(root, name))
-        target = f"{out_dir.rstrip('/')}/{name}"
-        writer = df.write.mode("overwrite")
-        if "dataset_id" in declared.fieldNames():
-            writer = df.repartition("dataset_id").write.mode("overwrite").partitionBy("dataset_id")
-        writer.parquet(target)
-        back = spark.read.schema(declared).parquet(target)
-        dataset = F.col("dataset_id") if "dataset_id" in declared.fieldNames() else F.lit(None).cast("string")
+    for name, df in tables.items():
+        by_dataset = "dataset_id" in df.columns
+        writer = df.hint("rebalance", "dataset_id").write.partitionBy("dataset_id") if by_dataset else df.write
+        writer.parquet(f"{target}/{name}")
+        back = spark.read.schema(schemas.TABLES[name]).parquet(f"{target}/{name}")
+        dataset = F.col("dataset_id") if by_dataset else F.lit(None).cast("string")
         counts.append(
-            back.groupBy(dataset.alias("dataset_id")).agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("table_name"), "dataset_id", "row_count"
-            )
+            back.groupBy(dataset.alias("dataset_id"))
+            .agg(F.count(F.lit(1)).alias("row_count"))
+            .select(F.lit(name).alias("table_name"), "dataset_id", "row_count")
         )
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return write_table(reduce(DataFrame.unionByName, counts), f"{target}/{ROW_COUNTS}")
+
+
+def snapshot_path(spark: SparkSession, out_dir: str) -> str | None:
+    """The folder of the newest complete snapshot under ``out_dir``."""
+    fs, folder, jvm = _fs(spark, out_dir)
+    done = fs.globStatus(jvm.org.apache.hadoop.fs.Path(folder, f"snapshot=*/{ROW_COUNTS}/_SUCCESS")) or []
+    return max((f.getPath().getParent().getParent().toString() for f in done), default=None)
 
 
 def write_table(df: DataFrame, out_dir: str) -> DataFrame:

@@ -1,52 +1,44 @@
 """Keeping a stored enrichment of all datasets current, image by image.
 
-The stored table holds the enrichment rows of every image plus the image id,
-partitioned into hash buckets of ``(dataset_id, image_id)``. A refresh takes
-the set of images that gained labels, issues or their image row, recomputes
-the rows of exactly those images from the full inputs (so rows that arrive
-late, or out of time order, are simply included), and rewrites only the
-buckets that hold them: the new bucket contents are first written to a
-staging folder and then swapped in with dynamic partition overwrite, leaving
-every other bucket's files untouched. Because rows are recomputed from the
-inputs rather than patched, repeating a refresh gives the same table.
+The stored table is a row of numbered deltas (:mod:`lumenset.sinks.versioned`). Each holds all rows of
+the images it updates, and readers take the newest delta of every image. Beside its rows an image keeps
+a digest of what they were made from: its image row, labels and typed issues. A refresh computes the
+digests of the current tables and recomputes exactly the images whose digest is new. It so finds late
+rows, late images and renamed issue types whatever their times say, and leaves all other images' files
+alone. A refresh that stops midway leaves no delta, and the next one does the same work again.
+
+Images that have left the tables stay in the stored one. Readers slow down as deltas add up; build a
+new table with :func:`incremental_enrich` at an empty path now and then.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lumenset import schemas
-from lumenset.plans.enrich import enrich
-from lumenset.session import new_output_dir
-from lumenset.sinks.versioned import _fs
+from lumenset.plans.enrich import enrich, list_elements
+from lumenset.session import stored
+from lumenset.sinks import versioned
 
-BUCKETS = 64
 KEY = ["dataset_id", "image_id"]
 
 STORED = T.StructType(
     schemas.ENRICHED_WITH_DATASET.fields
-    + [T.StructField("image_id", T.StringType()), T.StructField("bucket", T.IntegerType())]
+    + [T.StructField("image_id", T.StringType()), T.StructField("digest", T.StringType())]
 )
 
 
-def bucket_of(dataset_id: F.Column, image_id: F.Column) -> F.Column:
-    return F.pmod(F.xxhash64(dataset_id, image_id), F.lit(BUCKETS)).cast("int")
-
-
-def _with_bucket(df: DataFrame) -> DataFrame:
-    return df.withColumn("bucket", bucket_of(F.col("dataset_id"), F.col("image_id")))
-
-
-def write_full(spark: SparkSession, table: str, images, labels, issues, issue_types) -> None:
-    """(Re)build the stored table from scratch."""
-    rows = _with_bucket(enrich(images, labels, issues, issue_types, keep_image_id=True))
-    rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(table)
-
-
 def read_stored(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(STORED).parquet(table)
+    """The newest rows of every image, with the image id, its digest and the ``version`` they came with."""
+    versions = versioned.committed_versions(spark, table)
+    if not versions:
+        return spark.createDataFrame([], STORED).withColumn("version", F.lit(0))
+    paths = [versioned.version_path(table, v) for v in versions]
+    rows = spark.read.schema(STORED).option("basePath", table).parquet(*paths)
+    newest = Window.partitionBy(*KEY).orderBy(F.desc("version"))
+    return rows.withColumn("_age", F.rank().over(newest)).where("_age = 1").drop("_age")
 
 
 def read_enriched(spark: SparkSession, table: str) -> DataFrame:
@@ -54,110 +46,48 @@ def read_enriched(spark: SparkSession, table: str) -> DataFrame:
     return read_stored(spark, table).select(*schemas.ENRICHED_WITH_DATASET.fieldNames())
 
 
-def refresh_images(
-    spark: SparkSession,
-    table: str,
-    images: DataFrame,
-    labels: DataFrame,
-    issues: DataFrame,
-    issue_types: DataFrame,
-    affected: DataFrame,
-) -> None:
-    """Recompute the rows of the ``affected`` (dataset_id, image_id) pairs and rewrite their buckets."""
-    keys = affected.select(*KEY).distinct().withColumn("bucket", bucket_of(F.col("dataset_id"), F.col("image_id")))
-    keys = keys.checkpoint(eager=True)
-    buckets = [r[0] for r in keys.select("bucket").distinct().collect()]
-    if not buckets:
-        return
-    imgs = images.join(keys.select("dataset_id", F.col("image_id").alias("id")), ["dataset_id", "id"], "left_semi")
-    labs = labels.join(keys.select(*KEY), KEY, "left_semi")
-    iss = issues.join(keys.select(*KEY), KEY, "left_semi")
-    fresh = _with_bucket(enrich(imgs, labs, iss, issue_types, keep_image_id=True))
-    kept = (
-        read_stored(spark, table)
-        .where(F.col("bucket").isin(buckets))
-        .join(keys.select(*KEY), KEY, "left_anti")
-        .select(*STORED.fieldNames())
-    )
-    staging = new_output_dir(spark, "refresh-staging")
-    kept.unionByName(fresh.select(*STORED.fieldNames())).write.partitionBy("bucket").parquet(staging)
-    (
-        spark.read.schema(STORED)
-        .parquet(staging)
-        .repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table)
-    )
-
-
-CUTOFF_FILE = "_cutoff.json"
-
-
-def read_cutoff(spark: SparkSession, table: str):
-    """The cutoff recorded with the stored table (epoch microseconds), or None."""
-    import json
-
-    fs, _, jvm = _fs(spark, table)
-    target = jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/{CUTOFF_FILE}")
-    if not fs.exists(target):
-        return None
-    stream = fs.open(target)
-    try:
-        return json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))["cutoff_micros"]
-    finally:
-        stream.close()
-
-
-def write_cutoff(spark: SparkSession, table: str, cutoff_micros: int) -> None:
-    import json
-
-    fs, _, jvm = _fs(spark, table)
-    target = jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/{CUTOFF_FILE}")
-    out = fs.create(target, True)
-    try:
-        out.write(bytearray(json.dumps({"cutoff_micros": int(cutoff_micros)}).encode("utf-8")))
-    finally:
-        out.close()
-
-
-def _micros(col: str = "created_at") -> F.Column:
-    return F.unix_micros(F.col(col))
+def image_digests(images: DataFrame, labels: DataFrame, issues: DataFrame, issue_types: DataFrame) -> DataFrame:
+    """``(dataset_id, image_id, digest)`` of every image; the order of the rows doesn't matter."""
+    elements = list_elements(labels, issues, issue_types)
+    parts = images.select(
+        "dataset_id", F.col("id").alias("image_id"), F.xxhash64("image_uri").alias("h"), F.lit(1).alias("is_image")
+    ).unionByName(elements.select(*KEY, F.xxhash64("il", "ol", "ii", "oi").alias("h"), F.lit(0).alias("is_image")))
+    digest = F.concat_ws(":", F.count(F.lit(1)), F.sum(F.col("h").cast("decimal(20,0)")))
+    return parts.groupBy(*KEY).agg(digest.alias("digest"), F.max("is_image").alias("is_image")).where("is_image = 1").drop("is_image")
 
 
-def build_at_cutoff(spark, table, images, labels, issues, issue_types, cutoff_micros: int) -> None:
-    """Store the enrichment of the rows created at or before the cutoff, and record the cutoff."""
-    upto = _micros() <= F.lit(cutoff_micros)
-    write_full(spark, table, images.where(upto), labels.where(upto), issues.where(upto), issue_types)
-    write_cutoff(spark, table, cutoff_micros)
+def read_cutoff(spark: SparkSession, table: str) -> int | None:
+    """The latest ``created_at`` taken in (epoch microseconds), or None."""
+    return versioned.read_properties(spark, table).get("cutoff_micros")
 
 
-def incremental_enrich(spark, table, images, labels, issues, issue_types) -> DataFrame:
-    """Bring the stored table up to date with every row created after its recorded cutoff.
+def incremental_enrich(
+    spark: SparkSession, table: str, images: DataFrame, labels: DataFrame, issues: DataFrame, issue_types: DataFrame
+) -> DataFrame:
+    """Bring the stored table up to date with the given tables, or build it where there is none.
 
-    Affected images are those with a new image row, label or issue; they are
-    recomputed from all rows and their buckets rewritten. The new cutoff is
-    the latest ``created_at`` taken in, recorded after the data is written,
-    so a run that stops midway is simply repeated.
+    Only images with something new are written. The latest ``created_at`` is recorded with the delta.
     """
-    cutoff = read_cutoff(spark, table)
-    if cutoff is None:
-        raise ValueError(f"{table} has no recorded cutoff; build it first")
-    after = _micros() > F.lit(cutoff)
-    affected = (
-        images.where(after).select("dataset_id", F.col("id").alias("image_id"))
-        .unionByName(labels.where(after).select(*KEY))
-        .unionByName(issues.where(after).select(*KEY))
+    known = read_stored(spark, table).select(*KEY, "digest")
+    digests = image_digests(images, labels, issues, issue_types)
+    changed = stored(digests.join(known, [*KEY, "digest"], "left_anti"), "changed-images")
+    if changed.isEmpty():
+        return read_enriched(spark, table)
+    keys = changed.select(*KEY)
+    rows = enrich(
+        images.join(keys.withColumnRenamed("image_id", "id"), ["dataset_id", "id"], "left_semi"),
+        labels.join(keys, KEY, "left_semi"),
+        issues.join(keys, KEY, "left_semi"),
+        issue_types,
+        keep_image_id=True,
     )
-    newest = (
-        images.select(_micros().alias("m"))
-        .unionByName(labels.select(_micros().alias("m")))
-        .unionByName(issues.select(_micros().alias("m")))
-        .agg(F.max("m"))
-        .collect()[0][0]
+    times = [df.agg(F.max(F.unix_micros("created_at")).alias("newest")) for df in (images, labels, issues)]
+    newest = times[0].unionAll(times[1]).unionAll(times[2]).agg(F.max("newest")).first()[0]
+    last = versioned.latest_version(spark, table)
+    versioned.write_version(
+        rows.join(changed, KEY).select(*STORED.fieldNames()),
+        table,
+        0 if last is None else last + 1,
+        {"cutoff_micros": newest},
     )
-    refresh_images(spark, table, images, labels, issues, issue_types, affected)
-    if newest is not None and newest > cutoff:
-        write_cutoff(spark, table, newest)
     return read_enriched(spark, table)

@@ -525,8 +525,10 @@ def publish_dataset(
 def publish_all_datasets(
     spark: SparkSession, root: str, out_dir: str | None = None, dataset_ids: list[str] | None = None
 ) -> DataFrame:
+    """Publish datasets, and the number of rows written for each beside them (``<out_dir>.row_counts``)."""
     out_dir = out_dir or new_output_dir(spark, "publications")
-    rows, _ = pub.publish_all_datasets(enr.enrich_tables(_store(spark, root)), out_dir, dataset_ids)
+    rows, counts = pub.publish_all_datasets(_store(spark, root), out_dir, dataset_ids)
+    pub.write_table(counts, f"{out_dir.rstrip('/')}.row_counts")
     return rows
 
 

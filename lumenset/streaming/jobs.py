@@ -16,8 +16,8 @@ micro-batch harmless after a restart:
   (:mod:`lumenset.sinks.versioned`), one version per micro-batch;
 * screened labels are written to per-batch folders, replaced whole when a
   batch is replayed;
-* the enrichment stores each batch's raw rows per batch, then recomputes and
-  rewrites only the images the batch touched (:mod:`lumenset.plans.refresh`).
+* the enrichment stores what each batch adds to the images' lists, also in
+  per-batch folders, and readers put the lists together.
 """
 
 from __future__ import annotations
@@ -30,10 +30,13 @@ from lumenset import schemas
 from lumenset.operators import catalog as cat
 from lumenset.operators.curation import IMAGE, OBJECT, name_issue_types
 from lumenset.functions.boxes import has_area
-from lumenset.plans import refresh
+from lumenset.plans.enrich import attach_elements, list_elements
 from lumenset.sinks import versioned
 from lumenset.sources.tables import table_path
 
+#: Files one micro-batch of the enrichment reads from each stream at most.
+FILES_PER_TRIGGER = 1000
+
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
     fs, hpath, _ = versioned._fs(spark, path)
@@ -178,52 +181,28 @@ def run_quarantine_labels(spark: SparkSession, root: str, out_dir: str, checkpoi
 # -- enrichment ---------------------------------------------------------------
 
 
-def run_enrich(spark: SparkSession, root: str, out_dir: str, checkpoint: str) -> DataFrame:
+def run_enrich(
+    spark: SparkSession, root: str, out_dir: str, checkpoint: str, files_per_trigger: int | None = FILES_PER_TRIGGER
+) -> DataFrame:
     """Keep the enrichment of all datasets current while labels and issues stream in.
 
-    Images and issue types are tables. Each micro-batch stores its raw
-    label and issue rows under ``out_dir/raw``, then recomputes the images it
-    touched from all raw rows so far and rewrites their buckets of the stored
-    enrichment (``out_dir/enriched``).
+    Each micro-batch stores the list elements it brought under ``out_dir/elements``, in a folder of its
+    own that a replay replaces whole. Readers nest the elements of all batches per image and attach them
+    to the image table as it is then, so neither late labels nor late images are missed, and a batch
+    costs as much as its own rows, however many came before.
     """
-    images = spark.read.schema(schemas.STORE_IMAGES).parquet(table_path(root, "store_images"))
     types = spark.read.schema(schemas.ISSUE_TYPES).parquet(table_path(root, "issue_types"))
-    table = f"{out_dir}/enriched"
-    raw_labels = f"{out_dir}/raw/labels"
-    raw_issues = f"{out_dir}/raw/issues"
-    empty_labels = spark.createDataFrame([], schemas.STORE_LABELS)
-    empty_issues = spark.createDataFrame([], schemas.STORE_ISSUES)
-    if not _is_dir(spark, table):
-        refresh.write_full(spark, table, images, empty_labels, empty_issues, types)
-
-    def payload(df: DataFrame, kind: str) -> DataFrame:
-        return df.select(
-            F.lit(kind).alias("kind"), "dataset_id", "image_id", F.to_json(F.struct(*df.columns)).alias("row")
-        )
-
-    stream = payload(stream_table(spark, root, "store_labels"), "label").unionByName(
-        payload(stream_table(spark, root, "store_issues"), "issue")
+    elements = list_elements(
+        stream_table(spark, root, "store_labels", files_per_trigger),
+        stream_table(spark, root, "store_issues", files_per_trigger),
+        types,
     )
-
-    def read_raw(path: str, schema) -> DataFrame:
-        return spark.read.schema(schema).parquet(path) if _is_dir(spark, path) else spark.createDataFrame([], schema)
+    folder = f"{out_dir}/elements"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        for kind, path, schema in (("label", raw_labels, schemas.STORE_LABELS), ("issue", raw_issues, schemas.STORE_ISSUES)):
-            rows = batch.where(F.col("kind") == kind).select(F.from_json("row", schema).alias("r")).select("r.*")
-            rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-        affected = batch.select("dataset_id", "image_id").distinct()
-        refresh.refresh_images(
-            spark,
-            table,
-            images,
-            read_raw(raw_labels, schemas.STORE_LABELS),
-            read_raw(raw_issues, schemas.STORE_ISSUES),
-            types,
-            affected,
-        )
-        batch.unpersist()
+        batch.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
-    _run(stream.writeStream.foreachBatch(write), checkpoint)
-    return refresh.read_enriched(spark, table)
+    _run(elements.writeStream.foreachBatch(write), checkpoint)
+    stored = spark.read.schema(elements.schema).parquet(folder) if _is_dir(spark, folder) else None
+    images = spark.read.schema(schemas.STORE_IMAGES).parquet(table_path(root, "store_images"))
+    return attach_elements(images, stored if stored is not None else spark.createDataFrame([], elements.schema))

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from lumenset import runs, schemas
 from lumenset.functions.codec import register_codec, rgb_pixels
 from lumenset.plans import enrich as E
-from lumenset.plans import refresh
+from lumenset.plans import publish, refresh
 from lumenset.session import new_output_dir
 from lumenset.sources import bundle
 from lumenset.sources.tables import read_store_tables
+from lumenset.streaming import jobs as stream
 from oracle import canon, rows_of_spark, same
 
 
@@ -59,15 +60,63 @@ def test_stream_enrich_equals_batch_enrichment(spark, medium):
     _same_rows(streamed, runs.enrich_all_datasets(spark, medium))
 
 
-def test_incremental_enrich_equals_full_enrichment(spark, medium):
+def _stored_files(table):
+    return {os.path.join(d, f) for d, _, fs in os.walk(table) for f in fs if f.endswith(".parquet")}
+
+
+def test_incremental_enrich_writes_only_images_with_something_new(spark, medium, tmp_path):
     t = read_store_tables(spark, medium)
+    names = ["store_images", "store_labels", "store_issues"]
     cutoff = t["store_labels"].select(F.percentile_approx(F.unix_micros("created_at"), 0.3)).collect()[0][0]
-    table = new_output_dir(spark, "test-incremental")
-    refresh.build_at_cutoff(spark, table, t["store_images"], t["store_labels"], t["store_issues"], t["issue_types"], cutoff)
-    out = refresh.incremental_enrich(spark, table, t["store_images"], t["store_labels"], t["store_issues"], t["issue_types"])
+    table = str(tmp_path / "stored")
+    refresh.incremental_enrich(spark, table, *(t[n].where(F.unix_micros("created_at") <= cutoff) for n in names), t["issue_types"])
+    out = refresh.incremental_enrich(spark, table, *(t[n] for n in names), t["issue_types"])
     _same_rows(out, runs.enrich_all_datasets(spark, medium))
-    again = refresh.incremental_enrich(spark, table, t["store_images"], t["store_labels"], t["store_issues"], t["issue_types"])
+    files = _stored_files(table)
+    again = refresh.incremental_enrich(spark, table, *(t[n] for n in names), t["issue_types"])
     _same_rows(again, out)
+    assert _stored_files(table) == files
+    # A label that comes last but was created before all others.
+    first = t["store_labels"].where("type = 'IMAGE'").join(t["store_images"].select(F.col("id").alias("image_id")), "image_id", "left_semi").orderBy("id").limit(1)
+    late = first.withColumn("id", F.lit("late")).withColumn("created_at", F.lit("2001-01-01").cast("timestamp")).select(*t["store_labels"].columns)
+    labels = t["store_labels"].unionByName(late)
+    after = refresh.incremental_enrich(spark, table, t["store_images"], labels, t["store_issues"], t["issue_types"])
+    _same_rows(after, E.enrich(t["store_images"], labels, t["store_issues"], t["issue_types"]))
+    assert files < _stored_files(table)
+    last = refresh.read_stored(spark, table)
+    assert last.where(F.col("version") == last.agg(F.max("version")).first()[0]).select("image_id").distinct().count() == 1
+
+
+def test_stream_enrich_takes_late_images_and_resumes(spark, medium, tmp_path):
+    t = read_store_tables(spark, medium)
+    root = tmp_path / "store"
+    half = F.pmod(F.xxhash64("id"), F.lit(2)) == 0
+    t["issue_types"].write.parquet(str(root / "issue_types.parquet"))
+    t["store_issues"].repartition(3).write.parquet(str(root / "store_issues.parquet"))
+    t["store_labels"].where(half).repartition(3).write.parquet(str(root / "store_labels.parquet"))
+    t["store_images"].where(half).write.parquet(str(root / "store_images.parquet"))
+    where = (str(root), str(tmp_path / "out"), str(tmp_path / "checkpoint"), 1)
+    stream.run_enrich(spark, *where).count()
+    t["store_images"].where(~half).write.mode("append").parquet(str(root / "store_images.parquet"))
+    _same_rows(
+        stream.run_enrich(spark, *where),
+        E.enrich(t["store_images"], t["store_labels"].where(half), t["store_issues"], t["issue_types"]),
+    )
+    t["store_labels"].where(~half).write.mode("append").parquet(str(root / "store_labels.parquet"))
+    _same_rows(stream.run_enrich(spark, *where), runs.enrich_all_datasets(spark, medium))
+
+
+def test_snapshot_counts_rows_and_switches_as_a_whole(spark, medium, tmp_path):
+    out = str(tmp_path / "snapshots")
+    counts = runs.snapshot_store_tables(spark, medium, out)
+    first = publish.snapshot_path(spark, out)
+    for name, df in read_store_tables(spark, medium).items():
+        back = spark.read.schema(df.schema).parquet(f"{first}/{name}")
+        _same_rows(back.select(*df.columns), df)
+        assert counts.where(F.col("table_name") == name).agg(F.sum("row_count")).first()[0] == df.count()
+    # A snapshot without its row counts was stopped midway and doesn't count.
+    os.makedirs(f"{out}/snapshot=9999999999999999999/store_images")
+    assert publish.snapshot_path(spark, out) == first
 
 
 def test_stream_counts_equal_batch_counts(spark, medium):
