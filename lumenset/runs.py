@@ -19,6 +19,7 @@ from lumenset.operators import curation as cur
 from lumenset.operators import duplicates as dup
 from lumenset.operators import hub
 from lumenset.operators import quality as qa
+from lumenset.operators import review
 from lumenset.plans import enrich as enr
 from lumenset.plans import export as exp
 from lumenset.plans import publish as pub
@@ -532,6 +533,39 @@ def publish_all_datasets(
     return rows
 
 
+def publish_clean_datasets(
+    spark: SparkSession, root: str, out_dir: str | None = None, confidence: float = pub.FLAW_CONFIDENCE
+) -> DataFrame:
+    return pub.publish_clean_datasets(_store(spark, root), out_dir or new_output_dir(spark, "clean"), confidence)
+
+
+def publish_as_hub_samples(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    t = _store(spark, root)
+    return pub.publish_as_hub_samples(t["store_images"], t["store_labels"], out_dir or new_output_dir(spark, "hub-samples"))
+
+
+def store_label_history(spark: SparkSession, root: str) -> DataFrame:
+    return review.store_label_history(read_table(spark, root, "store_labels"))
+
+
+def duplicate_cluster_review(spark: SparkSession, root: str) -> DataFrame:
+    t = _store(spark, root)
+    return review.duplicate_cluster_review(t["store_images"], t["store_labels"], t["store_issues"], t["issue_types"])
+
+
+def flagged_box_review(spark: SparkSession, root: str) -> DataFrame:
+    t = _store(spark, root)
+    return review.flagged_box_review(t["store_images"], t["store_labels"], t["store_issues"], t["issue_types"])
+
+
+def overlapping_boxes(spark: SparkSession, root: str, least: float = 0.3) -> DataFrame:
+    return review.overlapping_boxes(read_table(spark, root, "store_labels"), least)
+
+
+def class_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return review.class_name_variants(read_table(spark, root, "store_labels"))
+
+
 def snapshot_store_tables(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     return pub.snapshot_store_tables(spark, root, out_dir or new_output_dir(spark, "snapshot"))
 
