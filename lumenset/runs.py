@@ -429,11 +429,15 @@ def exportable_config(spark: SparkSession, root: str) -> tuple[str, str, str | N
 def prepare_dataset(
     spark: SparkSession, root: str, repo_id: str | None = None, config_name: str | None = None,
     label_col: str | None = None, objects: bool | None = None, limit: int | None = None, on_error: str = "null",
+    **names,
 ) -> DataFrame:
+    """One configuration, ready to export; ``names`` are the ``class_names``, ``box_names`` and ``index_base`` to use."""
     if repo_id is None or config_name is None:
         repo_id, config_name, label_col, objects = exportable_config(spark, root)
     samples, features = _hub(spark, root)
-    prepared = exp.prepare_dataset(samples, features, repo_id, config_name, label_col, bool(objects), limit, on_error)
+    prepared = exp.prepare_dataset(
+        samples, features, repo_id, config_name, label_col, bool(objects), limit, on_error, **names
+    )
     return prepared.select(
         "split", "source_file", "row_index", "image_filename", "label", "label_name", "category_name", "jpeg"
     )
@@ -470,13 +474,14 @@ def object_annotations(
 def export_bundle(
     spark: SparkSession, root: str, out_dir: str | None = None, shards: int = 2, repo_id: str | None = None,
     config_name: str | None = None, label_col: str | None = None, objects: bool = False,
-    limit: int | None = None, on_error: str = "null",
+    limit: int | None = None, on_error: str = "null", **names,
 ) -> DataFrame:
+    """Write one configuration as a bundle; ``names`` as in :func:`prepare_dataset`."""
     if repo_id is None or config_name is None:
         repo_id, config_name, label_col, objects = exportable_config(spark, root)
     out_dir = out_dir or new_output_dir(spark, "bundle")
     samples, features = _hub(spark, root)
-    prepared = exp.prepare_dataset(samples, features, repo_id, config_name, label_col, objects, limit, on_error)
+    prepared = exp.prepare_dataset(samples, features, repo_id, config_name, label_col, objects, limit, on_error, **names)
     return exp.export_bundle(prepared, out_dir, shards, label_col is not None, objects, on_error)
 
 

@@ -251,6 +251,39 @@ def test_export_bundle_round_trip(spark, medium, tmp_path):
     assert sorted(canon(tuple(r)) for r in again.collect()) == first_rows
 
 
+def test_export_leaves_no_pictures_of_another_bundle_behind(spark, medium, tmp_path):
+    from lumenset.plans.export import ExportRejected
+
+    out = str(tmp_path / "bundle")
+    config = runs.exportable_config(spark, medium)
+    runs.export_bundle(spark, medium, out, 3, *config)
+    files = sorted(os.listdir(out))
+    with pytest.raises(ExportRejected):
+        runs.export_bundle(spark, medium, out, 1, *config)
+    assert sorted(os.listdir(out)) == files
+
+
+def test_boxes_take_the_names_and_index_base_given(spark, medium):
+    from lumenset.plans.export import prepare_dataset
+    from lumenset.sources.tables import read_hub_features, read_hub_samples
+
+    repo, config = runs.largest_config(spark, medium, "objects")
+    samples, features = read_hub_samples(spark, medium), read_hub_features(spark, medium).where("false")
+    names = [f"thing {i}" for i in range(500)]
+    with pytest.raises(ValueError):
+        prepare_dataset(samples, features, repo, config, objects=True, encode=False)
+    for base, listed in (("zero", names), ("one", ["Unknown", *names])):
+        rows = prepare_dataset(
+            samples, features, repo, config, objects=True, on_error="null", encode=False, box_names=names, index_base=base
+        )
+        boxes = 0
+        for r in rows.where("objects.category is not null").select("objects.category", "category_name").collect():
+            ok = [listed[i] if i is not None and 0 <= i < len(listed) else None for i in r["category"]]
+            assert r["category_name"] == ok
+            boxes += len(ok)
+        assert boxes
+
+
 def test_export_rejects_unsafe_names(spark, medium, tmp_path):
     from lumenset.plans.export import ExportRejected
 
