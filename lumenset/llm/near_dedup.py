@@ -212,8 +212,8 @@ def _compare_lists(percent: int):
     return run
 
 
-def _list_entries(sets: DataFrame, percent: int) -> DataFrame:
-    """The inverted lists: ``value``, blocks ``one`` and ``two``, own ``block``, and the set's id."""
+def _lists_of_sets(sets: DataFrame, percent: int) -> DataFrame:
+    """The inverted lists that each set is in, `LISTED` at most: ``doc_id`` and ``lists`` of value, number of blocks and own block."""
     share = kept_share(LISTED, percent)
     size, held = F.col("n_shingles"), F.least("n_shingles", F.lit(LISTED))
     common = F.when(size <= LISTED * percent // 100, F.ceil(size * percent / 100)).otherwise(F.lit(share))
@@ -232,27 +232,43 @@ def _list_entries(sets: DataFrame, percent: int) -> DataFrame:
     members = chosen.groupBy("value").agg(F.count(F.lit(1)).alias("m"), F.bit_xor(F.xxhash64("doc_id")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "doc_id")).alias("y"))
     lists = members.where("m > 1").groupBy("m", "x", "y").agg(F.min("value").alias("value")).select("value", "m")
     blocks = F.ceil(F.col("m") / BLOCK).cast("int")
-    split = chosen.join(lists, "value").select("doc_id", "value", blocks.alias("blocks"), F.pmod(F.xxhash64("doc_id"), blocks).cast("int").alias("block"))
-    paired = split.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return paired.select("doc_id", "value", "block", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("two"))
+    block = F.struct("value", blocks.alias("blocks"), F.pmod(F.xxhash64("doc_id"), blocks).cast("int").alias("block"))
+    return chosen.join(lists, "value").groupBy("doc_id").agg(F.collect_list(block).alias("lists"))
 
 
-def _sets_of(docs: DataFrame, ids: DataFrame, run: int, count: int | None = None) -> DataFrame:
-    """The least ``count`` hashes (or all) of the documents with these ids: ``doc_id``, ``n_shingles`` and ``sketch``."""
+def _list_entries(docs: DataFrame, lists: DataFrame, run: int) -> DataFrame:
+    """The inverted lists with their sets: ``value``, blocks ``one`` and ``two``, own ``block``, and the set's id, size and sketch.
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Texts meet their lists in one join, and sketches are shuffled only to the lists.
+    """
+
+    def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_slices(batches):
             values, offsets = text_sets(batch.column("text"), run)
-            kept = _binaries(*(_least(values, offsets, count) if count else (values, offsets)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(offsets), pa.int64()), kept], names=["doc_id", "n_shingles", "sketch"])
+            kept = _binaries(*_least(values, offsets, SKETCH))
+            columns = [batch.column("doc_id"), batch.column("lists"), pa.array(np.diff(offsets), pa.int64()), kept]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "lists", "n_shingles", "sketch"])
+
+    schema = "doc_id long, lists array<struct<value:long,blocks:int,block:int>>, n_shingles long, sketch binary"
+    rows = docs.join(lists, "doc_id").mapInArrow(sketches, schema).select("doc_id", "n_shingles", "sketch", F.inline("lists"))
+    paired = rows.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+    return paired.withColumns({"one": F.least("block", "with"), "two": F.greatest("block", "with")}).drop("with")
+
+
+def _full_sets(docs: DataFrame, ids: DataFrame, run: int) -> DataFrame:
+    """All hashes of the documents with these ids: ``doc_id`` and ``hashes``."""
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_slices(batches):
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _binaries(*text_sets(batch.column("text"), run))], names=["doc_id", "hashes"])
 
     few = stored(ids.select("doc_id").distinct(), "candidate-ids")
-    return stored(docs.join(few, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, n_shingles long, sketch binary"), "candidate-sets")
+    return stored(docs.join(few, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, hashes binary"), "candidate-sets")
 
 
 def _confirm(docs: DataFrame, pairs: DataFrame, percent: int, run: int) -> DataFrame:
     """The pairs (a, b) that are linked by their full sets."""
-    sets = _sets_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), run)
+    sets = _full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), run)
 
     def linked(one: pa.Array, two: pa.Array) -> pa.Array:
         def alike(a: bytes, b: bytes) -> bool:
@@ -262,8 +278,8 @@ def _confirm(docs: DataFrame, pairs: DataFrame, percent: int, run: int) -> DataF
 
         return pa.array([alike(a, b) for a, b in zip(one.to_pylist(), two.to_pylist(), strict=True)], pa.bool_())
 
-    both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("sketch").alias("full_a")), "a")
-    both = both.join(sets.select(F.col("doc_id").alias("b"), F.col("sketch").alias("full_b")), "b")
+    both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("hashes").alias("full_a")), "a")
+    both = both.join(sets.select(F.col("doc_id").alias("b"), F.col("hashes").alias("full_b")), "b")
     return both.where(F.arrow_udf(linked, "boolean")("full_a", "full_b")).select("a", "b")
 
 
@@ -279,9 +295,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT, run:
     sets = documents.where("n_shingles > 0").groupBy(key).agg(F.min("doc_id").alias("first_id"))
     sets = stored(sets, "equal-sets")
     firsts = sets.select(F.col("first_id").alias("doc_id"))
-    entries = stored(_list_entries(documents.join(firsts, "doc_id", "left_semi"), percent), "sketch-lists")
-    rows = entries.join(_sets_of(docs, entries, run, SKETCH), "doc_id")
-    rows = rows.repartition("value", "one", "two").sortWithinPartitions("value", "one", "two")
+    lists = stored(_lists_of_sets(documents.join(firsts, "doc_id", "left_semi"), percent), "lists-of-sets")
+    rows = _list_entries(docs, lists, run).repartition("value", "one", "two").sortWithinPartitions("value", "one", "two")
     pairs = stored(rows.mapInArrow(_compare_lists(percent), "a long, b long, sure boolean").distinct(), "similar-pairs")
     links = pairs.where("sure").select("a", "b").unionByName(_confirm(docs, pairs.where("not sure").select("a", "b"), percent, run))
     groups = stored(connected_components(links), "near-groups").withColumnsRenamed({"node": "first_id", "component": "group_id"})
