@@ -22,11 +22,12 @@ from lumenset.operators import quality as qa
 from lumenset.operators import review
 from lumenset.plans import enrich as enr
 from lumenset.plans import export as exp
+from lumenset.plans import photos
 from lumenset.plans import publish as pub
 from lumenset.session import new_output_dir
 from lumenset.sinks import versioned
 from lumenset.streaming import jobs as stream
-from lumenset.sources.tables import read_catalog, read_hub_features, read_hub_samples, read_store_tables, read_table
+from lumenset.sources.tables import read_catalog, read_hub_features, read_hub_samples, read_store_tables, read_table, table_path
 
 # -- parameter choice ---------------------------------------------------------
 
@@ -513,6 +514,11 @@ def validate_samples(spark: SparkSession, root: str, quarantine_dir: str | None
     return back.select(*hub.ROW_KEY, "problem")
 
 
+def convert_photos(spark: SparkSession, root: str) -> DataFrame:
+    """Every photo of the hub photo datasets as RGB JPEG."""
+    return photos.convert_photos(spark.read.parquet(table_path(root, "hub_photos")))
+
+
 def hub_store_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Exported file names of every hub sample matched against the store's uploaded file names."""
     samples, _ = _hub(spark, root)
