@@ -559,22 +559,21 @@ def sample_problems(samples: DataFrame, features: DataFrame, decodes: Column | N
     return rows.select(*samples.columns, F.explode(F.filter(flags, lambda p: p.isNotNull())).alias("problem"))
 
 
-def reconcile_with_store(exported: DataFrame, store_images: DataFrame) -> DataFrame:
+def reconcile_with_store(exported: DataFrame, store_images: DataFrame, dataset_id: str | None = None) -> DataFrame:
     """For each exported file name, how many store images came from a file of that name.
 
-    Store images are reduced to one row per uploaded file name before the
-    join, so a name shared by very many uploads is never a hot join key.
-    ``exported`` needs ``repo_id, config_name, image_filename``.
+    The whole name counts, folders included: ``train/1.jpg`` has arrived when an upload's path ends in
+    ``/train/1.jpg``. Give the ``dataset_id`` of the upload to leave other datasets out. Uploads are
+    reduced to one row per end of a path before the join, so a name shared by very many uploads is
+    never a hot join key. ``exported`` needs ``repo_id, config_name, image_filename``.
     """
-    uploaded = (
-        store_images.where(F.col("original_uri").isNotNull())
-        .select(F.element_at(F.split(F.trim(F.col("original_uri")), "/"), -1).alias("_name"))
-        .groupBy("_name")
-        .agg(F.count(F.lit(1)).alias("store_images"))
-    )
-    names = exported.select(
-        *CONFIG_KEY, "image_filename", F.element_at(F.split(F.col("image_filename"), "/"), -1).alias("_name")
-    )
+    uploads = store_images.where(F.col("original_uri").isNotNull())
+    if dataset_id is not None:
+        uploads = uploads.where(F.col("dataset_id") == dataset_id)
+    parts = F.split(F.trim(F.col("original_uri")), "/")
+    ends = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, -n, n), "/"))
+    uploaded = uploads.select(F.explode(ends).alias("_name")).groupBy("_name").agg(F.count(F.lit(1)).alias("store_images"))
+    names = exported.select(*CONFIG_KEY, "image_filename", F.col("image_filename").alias("_name"))
     return names.join(uploaded, "_name", "left").select(
         *CONFIG_KEY,
         "image_filename",

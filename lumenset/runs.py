@@ -58,8 +58,8 @@ def largest_config(spark: SparkSession, root: str, need: str = "any") -> tuple[s
     """The hub configuration with the most rows among those with the wanted class-name lists.
 
     ``need`` is ``"label"`` (a class-label list), ``"objects"`` (a box
-    category list), ``"both"`` or ``"any"``; ties go to the smallest
-    (repo_id, config_name).
+    category list), ``"both"``, ``"any"`` or ``"most"`` (those with the most kinds of
+    lists); ties go to the smallest (repo_id, config_name).
     """
     samples = read_hub_samples(spark, root)
     features = read_hub_features(spark, root)
@@ -72,11 +72,13 @@ def largest_config(spark: SparkSession, root: str, need: str = "any") -> tuple[s
         "objects": F.col("_obj"),
         "both": F.col("_lab") & F.col("_obj"),
         "any": F.lit(True),
+        "most": F.lit(True),
     }[need]
+    kinds = sum(F.coalesce(F.col(c), F.lit(False)).cast("int") for c in ("_lab", "_obj"))
     counts = samples.groupBy(*hub.CONFIG_KEY).count().join(has, hub.CONFIG_KEY, "left")
     row = (
-        counts.where(F.coalesce(cond, F.lit(need == "any")))
-        .orderBy(F.col("count").desc(), "repo_id", "config_name")
+        counts.where(F.coalesce(cond, F.lit(False)))
+        .orderBy(*([kinds.desc()] if need == "most" else []), F.col("count").desc(), "repo_id", "config_name")
         .first()
     )
     if row is None:
@@ -387,11 +389,12 @@ def load_samples(
     )
 
 
-def exportable_config(spark: SparkSession, root: str) -> tuple[str, str, str | None, bool]:
+def exportable_config(spark: SparkSession, root: str, boxes: bool = False) -> tuple[str, str, str | None, bool]:
     """The configuration to export when none is named: ``(repo, config, label column, objects)``.
 
     Among configurations whose rows would all get safe, distinct file names,
-    the one with the most kinds of names (class and box), then the most rows.
+    the one with the most kinds of names (class and box), then the most rows;
+    with ``boxes``, one with box names comes first.
     """
     samples, features = _hub(spark, root)
     named = hub.assign_filenames(samples).withColumn("_fp", hub.row_fingerprint(samples))
@@ -414,6 +417,7 @@ def exportable_config(spark: SparkSession, root: str) -> tuple[str, str, str | N
             F.coalesce(F.col("_obj"), F.lit(False)).alias("_obj"),
         )
         .orderBy(
+            *([F.col("_obj").desc()] if boxes else []),
             (F.col("_lab").cast("int") + F.col("_obj").cast("int")).desc(),
             F.col("_rows").desc(),
             "repo_id",
@@ -433,9 +437,12 @@ def prepare_dataset(
     **names,
 ) -> DataFrame:
     """One configuration, ready to export; ``names`` are the ``class_names``, ``box_names`` and ``index_base`` to use."""
-    if repo_id is None or config_name is None:
-        repo_id, config_name, label_col, objects = exportable_config(spark, root)
     samples, features = _hub(spark, root)
+    if repo_id is None or config_name is None:
+        repo_id, config_name = largest_config(spark, root, "most")
+        label_col = label_column_of(spark, root, repo_id, config_name)
+        named = features.where((F.col("repo_id") == repo_id) & (F.col("config_name") == config_name))
+        objects = not named.where(F.col("feature") == hub.CATEGORY_FEATURE).isEmpty()
     prepared = exp.prepare_dataset(
         samples, features, repo_id, config_name, label_col, bool(objects), limit, on_error, **names
     )

@@ -158,7 +158,11 @@ def screen_labels(labels: DataFrame, images: DataFrame) -> DataFrame:
 
 
 def run_quarantine_labels(spark: SparkSession, root: str, out_dir: str, checkpoint: str) -> DataFrame:
-    """Screen streamed labels into ``out_dir/clean`` and ``out_dir/quarantine`` (bad rows whole, with reason)."""
+    """Screen streamed labels into ``out_dir/clean`` and ``out_dir/quarantine`` (bad rows whole, with reason).
+
+    Returns the labels that are bad now. A label whose image arrived after it is released from
+    quarantine when the tables are read: see :func:`screened_labels`.
+    """
     labels = stream_table(spark, root, "store_labels")
     images = spark.read.schema(schemas.STORE_IMAGES).parquet(table_path(root, "store_images"))
     screened = screen_labels(labels, images)
@@ -174,8 +178,16 @@ def run_quarantine_labels(spark: SparkSession, root: str, out_dir: str, checkpoi
         batch.unpersist()
 
     _run(screened.writeStream.foreachBatch(write), checkpoint)
-    quarantined = T.StructType(schemas.STORE_LABELS.fields + [T.StructField("reason", T.StringType())])
-    return spark.read.schema(quarantined).parquet(f"{out_dir}/quarantine")
+    return screened_labels(images, out_dir)[1]
+
+
+def screened_labels(images: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The good and the bad labels under ``out_dir``, quarantined ones judged again by the ``images`` there are now."""
+    read = images.sparkSession.read.schema(schemas.STORE_LABELS)
+    columns = schemas.STORE_LABELS.fieldNames()
+    again = screen_labels(read.parquet(f"{out_dir}/quarantine").select(*columns), images)
+    clean = read.parquet(f"{out_dir}/clean").select(*columns)
+    return clean.unionByName(again.where("reason is null").drop("reason")), again.where("reason is not null")
 
 
 # -- enrichment ---------------------------------------------------------------
