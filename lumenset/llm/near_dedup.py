@@ -218,14 +218,15 @@ def _lists_of_sets(sets: DataFrame, percent: int) -> DataFrame:
     size, held = F.col("n_shingles"), F.least("n_shingles", F.lit(LISTED))
     common = F.when(size <= LISTED * percent // 100, F.ceil(size * percent / 100)).otherwise(F.lit(share))
     entries = stored(
-        sets.select("doc_id", (held - common + 1).cast("int").alias("lists"), held.alias("held"), F.explode("listed").alias("value")),
+        sets.select("doc_id", (common - 1).cast("int").alias("spared"), F.explode("listed").alias("value")),
         "sketch-values",
     )
     counts = entries.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    rare_first = F.sort_array(F.collect_list(F.struct("n", "value")))
-    # Values that no other set has come first in order; they take up places but need no list.
-    chosen = entries.join(counts, "value").groupBy("doc_id").agg(F.first("lists").alias("lists"), F.first("held").alias("held"), rare_first.alias("found"))
-    places = F.greatest(F.col("lists") - (F.col("held") - F.size("found")), F.lit(0)).cast("int")
+    # An id counts once in a list, also when several rows have it; or lists with other members could look the same below.
+    rare_first = F.sort_array(F.collect_set(F.struct("n", "value")))
+    # All values but the most common ones, of which two linked sets could lack so many. Those that no other set has need no list.
+    chosen = entries.join(counts, "value").groupBy("doc_id").agg(F.min("spared").alias("spared"), rare_first.alias("found"))
+    places = F.greatest(F.size("found") - F.col("spared"), F.lit(0))
     chosen = chosen.select("doc_id", F.explode(F.slice("found", F.lit(1), places)).alias("x")).select("doc_id", "x.value", "x.n")
     # Lists with the same members are one; what is left of lists with one member goes.
     chosen = stored(chosen, "sketch-lists")
@@ -236,6 +237,14 @@ def _lists_of_sets(sets: DataFrame, percent: int) -> DataFrame:
     return chosen.join(lists, "value").groupBy("doc_id").agg(F.collect_list(block).alias("lists"))
 
 
+def _once(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` with one of each of its equal rows; ``ids`` holds every doc_id that several rows have."""
+    if ids.isEmpty():
+        return docs
+    once = stored(docs.join(ids, "doc_id", "left_semi").distinct(), "repeated-rows")
+    return docs.join(ids, "doc_id", "left_anti").unionByName(once)
+
+
 def _list_entries(docs: DataFrame, lists: DataFrame, run: int) -> DataFrame:
     """The inverted lists with their sets: ``value``, blocks ``one`` and ``two``, own ``block``, and the set's id, size and sketch.
 
@@ -296,6 +305,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT, run:
     sets = stored(sets, "equal-sets")
     firsts = sets.select(F.col("first_id").alias("doc_id"))
     lists = stored(_lists_of_sets(documents.join(firsts, "doc_id", "left_semi"), percent), "lists-of-sets")
+    repeated = stored(documents.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id"), "repeated-ids")
+    docs = _once(docs, repeated)
     rows = _list_entries(docs, lists, run).repartition("value", "one", "two").sortWithinPartitions("value", "one", "two")
     pairs = stored(rows.mapInArrow(_compare_lists(percent), "a long, b long, sure boolean").distinct(), "similar-pairs")
     links = pairs.where("sure").select("a", "b").unionByName(_confirm(docs, pairs.where("not sure").select("a", "b"), percent, run))

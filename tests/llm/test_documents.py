@@ -88,6 +88,16 @@ def test_near_duplicates_agree_with_all_pairs(docs, odd):
         assert collected(near_dedup.near_duplicate_groups(table)) == brute_groups(texts_of(table))
 
 
+def test_near_copies_in_repeated_rows(spark):
+    # Made-up texts: pairs of near copies, with all rows listed twice, or every third one.
+    texts = [(2 * k + n, prose(60, k) + end) for k in range(30) for n, end in enumerate(("", " end"))]
+    long = [(100, prose(900, 77)), (101, prose(900, 77) + " end")]
+    for again in (1, 3):
+        rows = [*texts, *long]
+        table = spark.createDataFrame([*rows, *rows[::again]], "doc_id long, text string")
+        assert collected(near_dedup.near_duplicate_groups(table)) == brute_groups(dict(rows))
+
+
 def test_long_texts_are_confirmed_on_full_sets(spark):
     long = prose(4000, 5).replace("w", "v")
     near, far = (re.sub(r"v\d+", lambda m, n=n: "x" if hash_of(m[0]) % n == 0 else m[0], long) for n in (40, 8))
