@@ -6,7 +6,8 @@ loses least against the classifiers' margins, each weighted by how well its clas
 languages. Close calls are marked as ambiguous.
 
 The classifiers learn from a bounded sample of labelled rows (`TRAINING_ROWS`), picked by a hash of
-the id; the runs are counted by Spark, and only their counts per language, of fixed size, reach the
+the id. Each language has an equal share of it; those with fewer rows give all, and the others share
+what is left, so a rare language is learned from a table of any size. The runs are counted by Spark, and only their counts per language, of fixed size, reach the
 driver. Texts that are null or hold no letter get `und`, as does everything when there is nothing to
 learn from.
 """
@@ -116,12 +117,25 @@ class Model:
         return chance.argmax(axis=1), ranked[:, -1], ranked[:, -1] - second
 
 
+def sample_shares(counts: dict[str, int], rows: int) -> dict[str, float]:
+    """The share of each language's rows to learn from, given their ``counts``, for ``rows`` rows together."""
+    shares, left = {}, rows
+    for k, lang in enumerate(sorted(counts, key=counts.get)):
+        # At least one row on average, however many languages there are.
+        taken = min(counts[lang], max(left / (len(counts) - k), 1))
+        shares[lang], left = taken / counts[lang], left - taken
+    return shares
+
+
 def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Model | None:
     """A model from ``labelled`` (doc_id, text, lang), or None when no row has a text and a language."""
     ship_package(labelled.sparkSession)
     labelled = labelled.where("text is not null and lang is not null")
-    share = min(1.0, rows / max(labelled.count(), 1))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    shares = sample_shares({r.lang: r.n for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}, rows)
+    if not shares:
+        return None
+    taken = labelled.sparkSession.createDataFrame(list(shares.items()), "lang string, share double")
+    sample = labelled.join(F.broadcast(taken), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) < F.col("share") * 2**40)
     counted = sample.select("text", "lang").mapInArrow(_count_runs, "lang string, cell int, n long")
     counts: dict[str, np.ndarray] = {}
     for lang, cell, n in counted.groupBy("lang", "cell").agg(F.sum("n")).collect():

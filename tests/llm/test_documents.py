@@ -216,6 +216,19 @@ def test_language_of_held_out_documents(odd):
     assert all(r.lang_pred == "und" for r in report if not re.search(r"[^\W\d_]", r.text or ""))
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    # Three made-up languages; the third has 20 of 3,020 rows.
+    rows = [(k, " ".join(f"{'xyz'[n]}{'abcdef'[(k + j) % 6]}{'pqr'[n]}{'uvw'[j % 3]}" for j in range(12)), ("one", "two", "rare")[n])
+            for k, n in enumerate([0, 1] * 1500 + [2] * 20)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.train(table, rows=60)
+    assert model.languages == ["one", "rare", "two"]
+    told = language_id.predict(table.where("lang = 'rare'"), model).select("language.lang").collect()
+    assert [r.lang for r in told] == ["rare"] * 20
+    shares = language_id.sample_shares({"a": 10_000_000, "b": 500, "c": 20_000}, 20_000)
+    assert shares["b"] == 1 and shares["c"] * 20_000 == shares["a"] * 10_000_000 == 9750
+
+
 def test_empty_tables(docs):
     none = docs.where("doc_id < 0")
     for report in (
