@@ -9,7 +9,8 @@ could still lift above it; only those rows are scored exactly.
 Queries are dealt into batches likewise, and each task takes one block and one batch, so its memory
 doesn't grow with the table. Vectors that are null or hold null or non-finite components take no part.
 Vectors of different lengths aren't compared. Equal scores go to the smaller id; rows that repeat an
-id are candidates each.
+id are candidates each. Queries that repeat an id and a vector are one query; an id with several
+vectors gets a ranking for each of them.
 """
 
 from __future__ import annotations
@@ -109,17 +110,18 @@ def _best_in_block(rows: pa.Table, best: int) -> pa.Table:
     values = np.array(rows.column("vector").combine_chunks().flatten()).reshape(len(ids), -1)
     queries, query_ids = values[asks], ids[asks]
     vectors, row_ids = values[~asks], ids[~asks]
+    numbers = rows.column("query").to_numpy()[asks]
     found: list[tuple[np.ndarray, ...]] = []
     if len(vectors) and len(queries):
         block = SlicedBlock(vectors)
-        for query, own in zip(queries, query_ids, strict=True):
+        for query, own, number in zip(queries, query_ids, numbers, strict=True):
             near = block.candidates(query, best + int((row_ids == own).sum()))
             near = near[row_ids[near] != own]
             scores = vectors[near] @ query
             order = np.lexsort((row_ids[near], -scores))[:best]
-            found.append((np.full(len(order), own), row_ids[near][order], scores[order]))
-    columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 3
-    return pa.table([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
+            found.append((np.full(len(order), own), np.full(len(order), number), row_ids[near][order], scores[order]))
+    columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 4
+    return pa.table([pa.array(c, pa.int64()) for c in columns], names=["query_id", "query", "vec_id", "score"])
 
 
 def nearest(vectors: DataFrame, is_query: Column, best: int = BEST, unit: int = UNIT) -> DataFrame:
@@ -142,12 +144,14 @@ def nearest(vectors: DataFrame, is_query: Column, best: int = BEST, unit: int =
     def every(of: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(int(of) - 1)))
 
-    stored_rows = rows.select("vec_id", "vector", "width", F.lit(False).alias("is_query"), part(blocks).alias("block"), every(batches).alias("batch"))
-    queries = rows.where("asks").select("vec_id", "vector", "width", F.lit(True).alias("is_query"), every(blocks).alias("block"), part(batches).alias("batch"))
+    no_query = F.lit(0).cast("long").alias("query")
+    stored_rows = rows.select("vec_id", "vector", "width", no_query, F.lit(False).alias("is_query"), part(blocks).alias("block"), every(batches).alias("batch"))
+    different = rows.where("asks").select("vec_id", "vector", "width", F.xxhash64("vector").alias("query")).distinct()
+    queries = different.select("vec_id", "vector", "width", "query", F.lit(True).alias("is_query"), every(blocks).alias("block"), part(batches).alias("batch"))
     found = stored_rows.unionByName(queries).groupBy("width", "block", "batch").applyInArrow(
-        lambda rows: _best_in_block(rows, best), "query_id long, vec_id long, score long"
+        lambda rows: _best_in_block(rows, best), "query_id long, query long, vec_id long, score long"
     )
-    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    by_score = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= best).select("query_id", "rank", "vec_id", "score")
 
 

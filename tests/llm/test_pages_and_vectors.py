@@ -24,6 +24,20 @@ def test_nearest_agree_with_all_scores(spark):
     assert top_k.nearest_to_every_hundredth(table.where("vec_id < 0")).collect() == []
 
 
+def test_repeated_queries_keep_all_their_ranks(spark):
+    made = np.random.default_rng(5).normal(0, 0.1, (60, 8))
+    rows = [(k, [float(x) for x in v]) for k, v in enumerate(made)]
+    other = [float(x) for x in -made[0]]
+    schema = "vec_id long, embedding array<float>"
+
+    def found(rows):
+        return sorted(tuple(r) for r in top_k.nearest_to_every_hundredth(spark.createDataFrame(rows, schema)).collect())
+
+    once = found(rows)
+    assert len(once) == 10 and found([*rows, rows[0], rows[0]]) == once
+    assert found([*rows, (0, other)]) == sorted(once + found([(0, other), *rows[1:]]))
+
+
 def test_archived_pages(spark):
     rows = [(1, "http://a/x y", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://b", None), (4, "http://c", ""), (5, "u", "WARC/1.1\r\nx" * 9)]
     found = {r.page_id: r for r in warc.archived_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
