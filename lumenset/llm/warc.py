@@ -10,7 +10,7 @@ or version line, goes on from there, and reports the bytes in between as a gap w
 archive file is handled by one task, so the writer starts a new file after `RECORDS_PER_FILE` records.
 
 Null pages have an empty payload. Pages without an id are always responses. Rows that repeat an id and
-a payload are all stored.
+a payload are all stored, and an id may have several payloads.
 """
 
 from __future__ import annotations
@@ -82,7 +82,7 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REV
         "payload-digests",
     )
     last = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    revisits = digests.join(last, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    revisits = digests.join(last, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,7 +91,7 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REV
             yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], names=["record"])
 
     # The text writer puts down each row's bytes as they are, and the separator after each.
-    rows = pages.select("page_id", "url", "html").join(stored(revisits, "revisits"), "page_id", "left")
+    rows = pages.select("page_id", "url", "html", F.unhex(F.sha1(payload)).alias("digest")).join(stored(revisits, "revisits"), ["page_id", "digest"], "left")
     members = rows.mapInArrow(records, "record binary").select(F.col("record").cast("string"))
     separated = members.write.option("lineSep", _member(_END).decode("latin-1")).option("encoding", "ISO-8859-1")
     separated.option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)

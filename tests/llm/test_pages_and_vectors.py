@@ -49,6 +49,14 @@ def test_archived_pages(spark):
         assert (found[page].payload_bytes, found[page].payload_digest) == (len(payload), warc.payload_digest(payload))
 
 
+def test_pages_that_share_an_id_keep_their_own_payloads(spark):
+    rows = [(1, "u", "one"), (1, "u", "two"), (2, "u", "one"), (3, "u", "a"), (3, "u", "b"), (4, "u", "a"), (5, "u", "b")]
+    found = warc.archived_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    refers_to = {(1, "one"): 2, (3, "a"): 4, (3, "b"): 5}
+    want = [(page, warc.payload_digest(html.encode()), refers_to.get((page, html), 0)) for page, _, html in rows]
+    assert sorted((r.page_id, r.payload_digest, r.refers_to or 0) for r in found) == sorted(want)
+
+
 def members(count):
     return [warc._member(warc.record(k, f"http://{k}", b"text %d " % k * 50, None)) + warc._member(b"\r\n\r\n") for k in range(count)]
 
