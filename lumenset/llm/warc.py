@@ -4,9 +4,10 @@ Pages with equal payloads are stored once: the one with the largest id is a resp
 are revisit records that refer to it. Every record is a gzip member of its own, followed by a member
 with the line breaks that end a record, so a file unpacks to a plain WARC file.
 
-The reader takes gzip and plain archives. When a member doesn't unpack, a header can't be read, a
+The reader takes gzip and plain archives, also with all records in one member. When a member doesn't unpack, a header can't be read, a
 record ends too early or a payload doesn't match its digest, the reader looks for the next valid member
-or version line, goes on from there, and reports the bytes in between as a gap with the reason. An
+or version line, goes on from there, and reports the bytes in between as a gap with the reason. Whole
+records that a broken member holds before its damage are read. An
 archive file is handled by one task, so the writer starts a new file after `RECORDS_PER_FILE` records.
 
 Null pages have an empty payload. Pages without an id are always responses. Rows that repeat an id and
@@ -20,6 +21,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +36,7 @@ MIN_REVISIT_BYTES = 0
 _END = b"\r\n\r\n"
 _MEMBER = b"\x1f\x8b\x08"
 _VERSION = re.compile(rb"WARC/\d\.\d\r\n")
+_START = re.compile(_VERSION.pattern + b"|" + re.escape(_MEMBER))
 _STEP = 1 << 16
 
 RECORD = (
@@ -155,41 +158,81 @@ def _records(data: bytes) -> Iterator[dict]:
         yield {"offset": lost, "length": len(data) - lost, "problem": why}
 
 
-def _unpack(data: bytes, at: int) -> tuple[bytes, int]:
-    """The contents of the gzip member at ``at``, and where it ends."""
-    unpacker, parts = zlib.decompressobj(31), []
-    while not unpacker.eof:
-        if at >= len(data):
-            raise zlib.error("member ends too early")
-        chunk = data[at : at + _STEP]
-        parts.append(unpacker.decompress(chunk))
-        at += len(chunk) - len(unpacker.unused_data)
-    return b"".join(parts), at
+def _before_damage(data: bytes, at: int) -> bytes:
+    """What the broken gzip member at ``at`` unpacks to before its error."""
+    unpacker, parts, step = zlib.decompressobj(31), [], _STEP
+    while at < len(data) and step:
+        ahead = unpacker.copy()
+        try:
+            parts.append(ahead.decompress(data[at : at + step]))
+        except zlib.error:
+            step //= 2
+            continue
+        unpacker, at = ahead, at + step
+    return b"".join(parts)
+
+
+def _unpack(data: bytes, start: int) -> tuple[bytes, int, str]:
+    """The contents of the gzip member at ``start``, where it ends, and what is wrong with it.
+
+    A broken member counts up to the end of its last whole record.
+    """
+    unpacker, parts, at = zlib.decompressobj(31), [], start
+    try:
+        while not unpacker.eof:
+            if at >= len(data):
+                raise zlib.error("member ends too early")
+            chunk = data[at : at + _STEP]
+            parts.append(unpacker.decompress(chunk))
+            at += len(chunk) - len(unpacker.unused_data)
+    except zlib.error as problem:
+        plain = _before_damage(data, start)
+        whole = max((r["offset"] + r["length"] for r in _records(plain) if "problem" not in r), default=0)
+        if not whole:
+            return b"", start, str(problem)
+        unpacker = zlib.decompressobj(31)
+        unpacker.decompress(data[start:], whole)
+        return plain[:whole], len(data) - len(unpacker.unconsumed_tail), str(problem)
+    return b"".join(parts), at, ""
+
+
+def _read(data: bytes, at: int) -> tuple[Iterator[dict], int, str]:
+    """What the record or gzip member at ``at`` holds, where that ends, and why it can't be read on from there."""
+    if not data.startswith(_MEMBER, at):
+        try:
+            found, stop = _parse(data, at)
+        except ValueError as problem:
+            return iter(()), at, str(problem)
+        return iter([found]), stop, ""
+    plain, stop, problem = _unpack(data, at)
+    records = _records(plain)
+    first = next(records, None)
+    if first and "problem" in first and first["offset"] + first["length"] == len(plain):
+        return iter(()), at, first["problem"]  # a member without any record, such as a packed payload
+    return chain([first] if first else [], records), stop, problem
 
 
 def salvage(data: bytes) -> Iterator[dict]:
     """All records of an archive file that can be read, and the gaps between them."""
-    if _VERSION.match(data) or _MEMBER not in data:
-        yield from _records(data)
-        return
     at, lost, why = 0, None, ""
     while at < len(data):
-        try:
-            if data[at : at + 3] != _MEMBER:
-                raise zlib.error("no gzip member")
-            plain, stop = _unpack(data, at)
-        except zlib.error as problem:
-            if lost is None:
-                lost, why = at, str(problem)
-            following = data.find(_MEMBER, at + 1)
-            at = following if following >= 0 else len(data)
+        if data[at] in b"\r\n" and lost is None:
+            at += 1
             continue
-        if lost is not None:
-            yield {"offset": lost, "length": at - lost, "problem": why}
-            lost = None
-        for found in _records(plain):
-            yield found | {"offset": at, "length": stop - at}
-        at = stop
+        records, stop, problem = _read(data, at)
+        if stop > at:
+            if lost is not None:
+                yield {"offset": lost, "length": at - lost, "problem": why}
+                lost = None
+            for found in records:
+                yield found | {"offset": at, "length": stop - at}
+        if problem:
+            if lost is None:
+                lost, why = stop, problem
+            following = _START.search(data, max(stop, at + 1))
+            at = following.start() if following else len(data)
+        else:
+            at = stop
     if lost is not None:
         yield {"offset": lost, "length": len(data) - lost, "problem": why}
 

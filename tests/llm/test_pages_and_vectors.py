@@ -81,3 +81,26 @@ def test_damaged_plain_archives():
     found = list(warc.salvage(data))
     assert [r["record_id"] for r in found if "problem" not in r] == ["urn:page:0", "urn:page:2"]
     assert [r["offset"] for r in found if "problem" in r] == [len(parts[0])]
+
+
+def test_damaged_plain_archives_with_packed_payloads():
+    # The first bytes are damaged on purpose; two payloads are gzip data themselves.
+    parts = [warc.record(k, "u", gzip.compress(b"page %d" % k) if k < 2 else b"page", None) + b"\r\n\r\n" for k in range(4)]
+    found = list(warc.salvage(b"XXXX" + b"".join(parts)[4:]))
+    assert [r["record_id"] for r in found if "problem" not in r] == [f"urn:page:{k}" for k in (1, 2, 3)]
+    assert [(r["offset"], r["length"]) for r in found if "problem" in r] == [(0, len(parts[0]))]
+
+
+def test_damaged_archives_of_one_member():
+    # The archive is cut, or a part of it overwritten, on purpose.
+    rng = np.random.default_rng(1)
+    parts = [warc.record(k, "u", rng.bytes(3000).hex().encode(), None) + b"\r\n\r\n" for k in range(40)]
+    whole = gzip.compress(b"".join(parts))
+    half = len(whole) // 2
+    for data in (whole[:half], whole[:half] + b"\xff" * 99 + whole[half + 99 :], whole[:half] + b"".join(members(2))):
+        found = list(warc.salvage(data))
+        ids = [r["record_id"] for r in found if "problem" not in r]
+        assert ids[:19] == [f"urn:page:{k}" for k in range(19)] and len(ids) == len({(r["record_id"], r["payload_digest"]) for r in found if "problem" not in r})
+        assert [r["offset"] > half - 9000 for r in found if "problem" in r] == [True]
+    assert ids[-2:] == ["urn:page:0", "urn:page:1"]
+    assert len(list(warc.salvage(whole))) == 40
