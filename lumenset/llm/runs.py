@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lumenset.llm import (
+    fingerprints,
     language_id,
     line_dedup,
     mixing,
     near_dedup,
     packing,
     passages,
+    phrases,
     pseudonyms,
     quality_rules,
+    ranked_search,
     top_k,
     warc,
 )
@@ -71,3 +74,18 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def language_report(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document."""
     return language_id.language_report(_read(spark, root, "documents"))
+
+
+def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of all documents, and of the same texts with their last half replaced."""
+    return fingerprints.edit_report(_read(spark, root, "documents"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return ranked_search.ranked_documents(_read(spark, root, "documents"), _read(spark, root, "benchmark"))
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(_read(spark, root, "documents"))

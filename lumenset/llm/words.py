@@ -22,21 +22,21 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 1 << 20
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Start and length of consecutive parts of a text column that hold `SLICE_BYTES` or a single text."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Start and length of consecutive parts of a text column that hold ``size`` bytes or a single text."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64)
     start = 0
     while start < len(ends):
         before = int(ends[start - 1]) if start else 0
-        stop = max(int(np.searchsorted(ends, before + SLICE_BYTES, side="right")), start + 1)
+        stop = max(int(np.searchsorted(ends, before + size, side="right")), start + 1)
         yield start, stop - start
         start = stop
 
 
-def by_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def by_slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches cut down to `slices` of their column ``text``."""
     for batch in batches:
-        for start, length in slices(batch.column("text")):
+        for start, length in slices(batch.column("text"), size):
             yield batch.slice(start, length)
 
 
