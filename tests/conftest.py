@@ -2,6 +2,7 @@ import os
 import time
 
 import pytest
+from oracle import odd_dir, sf_dir
 
 from lumenset.session import build_session
 
@@ -10,17 +11,6 @@ from lumenset.session import build_session
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(scale: str) -> str:
-    return os.path.join(DATA_ROOT, f"sf{scale}")
-
-
-def odd_dir() -> str:
-    return os.path.join(DATA_ROOT, "odd")
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(

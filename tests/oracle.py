@@ -1,4 +1,4 @@
-"""Comparison of Spark results with reference SQL run on DuckDB over the same Parquet tables."""
+"""The test tables, and comparison of Spark results with reference SQL run on DuckDB over them."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ import os
 
 import duckdb
 
+DATA_ROOT = os.environ["TEST_DATA_DIR"]
+
 TABLE_NAMES = (
     "store_images",
     "store_labels",
@@ -20,6 +22,14 @@ TABLE_NAMES = (
 )
 
 
+def sf_dir(scale: str) -> str:
+    return os.path.join(DATA_ROOT, f"sf{scale}")
+
+
+def odd_dir() -> str:
+    return os.path.join(DATA_ROOT, "odd")
+
+
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
