@@ -10,8 +10,8 @@ frequent are never counted at all.
 * Texts are turned into numbered words once; scans read only the numbers.
 * The phrases that are frequent so far reach the tasks as one bit per hash in a filter of fixed size.
   A phrase that shares its bit with another may be counted needlessly, but never wrongly.
-* A phrase is frequent only if some shard holds its share of the least count, so totals are made up
-  for those phrases alone.
+* A phrase is frequent only if some shard holds its share of the least count. Totals are made up for
+  such phrases alone, again by a filter, so the many rare ones are shuffled once.
 
 Phrases are told apart by 64-bit hashes; counts and scores are exact. Words are what stands between
 spaces and tabs, with A-Z lower-cased, and phrases never reach over ``.,;:!?`` or a line break. A null
@@ -45,6 +45,7 @@ SLICE_BYTES = 4 << 20
 
 _WORDS = byte_table(spaces=b"\t ", breaks=b".,;:!?\n\x0b\x0c\r")
 _SLICES = "lang string, n_words long, words array<string>, hashes binary, numbers binary, shard int"
+_COUNTS = "key long, size byte, n long"
 _NAMED = "key long, lang string, phrase string, cuts array<struct<k:int,first:long,rest:long>>, inner array<long>"
 
 
@@ -131,6 +132,16 @@ def _scan(bits: np.ndarray, before: np.ndarray | None, longest: int):
     return scan
 
 
+def _only(bits: np.ndarray):
+    """Keeps the rows whose ``key`` has a bit in the filter."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_has(bits, batch.column("key").to_numpy().view(np.uint64))))
+
+    return keep
+
+
 def _filter_of(frequent: DataFrame) -> np.ndarray:
     """One bit for the hash of each phrase; the filter's size is fixed, however many there are."""
     at = frequent.select(F.shiftrightunsigned("key", 64 - FILTER_POWER).alias("at"))
@@ -145,21 +156,23 @@ def _frequent_phrases(slices: DataFrame, least: int, longest: int, shards: int)
     """``key``, ``size`` and ``n`` of all phrases found ``least`` times, single words included, and their filter."""
     filters = [np.zeros(1 << (FILTER_POWER - 6), np.uint64)]
     counts: list[DataFrame] = []
+    heavy: list[np.ndarray] = []
 
-    def totals(parts: list[DataFrame]) -> DataFrame:
-        every = reduce(DataFrame.unionByName, parts)
-        may_be = every.where(F.col("n") * shards >= least).select("key")
-        sums = every.join(may_be, "key", "left_semi").groupBy("key", "size").agg(F.sum("n").alias("n"))
+    def totals(first: int) -> DataFrame:
+        """Phrases found often enough in the scans from ``first`` on."""
+        may_be, every = reduce(np.bitwise_or, heavy[first:]), reduce(DataFrame.unionByName, counts[first:])
+        sums = every.mapInArrow(_only(may_be), _COUNTS).groupBy("key", "size").agg(F.sum("n").alias("n"))
         return sums.where(F.col("n") >= least)
 
     while (step := len(counts)) < shards or not np.array_equal(filters[step], filters[step - shards]):
         scan = _scan(filters[step], filters[step - shards] if step >= shards else None, longest)
         shard = slices.where(F.col("shard") == step % shards).select("hashes", "numbers")
-        found = shard.mapInArrow(scan, "key long, size byte, n long").groupBy("key", "size").agg(F.sum("n").alias("n"))
+        found = shard.mapInArrow(scan, _COUNTS).groupBy("key", "size").agg(F.sum("n").alias("n"))
         counts.append(stored(found, "phrase-counts"))
+        heavy.append(_filter_of(counts[step].where(F.col("n") * shards >= least)))
         # Phrases that aren't done yet were counted in the last cycle only.
-        filters.append(filters[step] | _filter_of(totals(counts[-shards:]).where(F.col("size") < longest)))
-    frequent = stored(totals(counts), "frequent-phrases")
+        filters.append(filters[step] | _filter_of(totals(max(0, step + 1 - shards)).where(F.col("size") < longest)))
+    frequent = stored(totals(0), "frequent-phrases")
     return frequent, _filter_of(frequent)
 
 
