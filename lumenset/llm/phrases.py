@@ -8,7 +8,7 @@ began at, so phrases of several lengths are counted in the same scan, and phrase
 frequent are never counted at all.
 
 * Texts are turned into numbered words once; scans read only the numbers.
-* The phrases that are frequent so far reach the tasks as one bit per hash in a filter of fixed size.
+* The phrases that are frequent so far reach the tasks as one bit per hash in a filter of bounded size.
   A phrase that shares its bit with another may be counted needlessly, but never wrongly.
 * A phrase is frequent only if some shard holds its share of the least count. Totals are made up for
   such phrases alone, again by a filter, so the many rare ones are shuffled once.
@@ -39,8 +39,8 @@ LEAST_COUNT, LONGEST, SHARDS = 30, 4, 3
 TOP = 2000
 #: A phrase goes if a longer one that holds it has this share of its occurrences.
 COVERED_PERCENT = 80
-#: The filter of frequent phrases has two to this power bits.
-FILTER_POWER = 26
+#: A filter of phrases has a bit for so many words of the corpus, and two to this power bits at most.
+WORDS_PER_BIT, MOST_FILTER_POWER = 8, 28
 SLICE_BYTES = 4 << 20
 
 _WORDS = byte_table(spaces=b"\t ", breaks=b".,;:!?\n\x0b\x0c\r")
@@ -69,7 +69,7 @@ def _number_words(shards: int):
 
 def _has(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether the filter has a bit for each key."""
-    at = keys >> np.uint64(64 - FILTER_POWER)
+    at = keys >> np.uint64(59 - len(bits).bit_length())
     return (bits[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
 
 
@@ -142,19 +142,21 @@ def _only(bits: np.ndarray):
     return keep
 
 
-def _filter_of(frequent: DataFrame) -> np.ndarray:
-    """One bit for the hash of each phrase; the filter's size is fixed, however many there are."""
-    at = frequent.select(F.shiftrightunsigned("key", 64 - FILTER_POWER).alias("at"))
+def _filter_of(frequent: DataFrame, power: int) -> np.ndarray:
+    """One bit, of two to the ``power``, for the hash of each phrase."""
+    at = frequent.select(F.shiftrightunsigned("key", 64 - power).alias("at"))
     words = at.selectExpr("shiftright(at, 6) AS word", "shiftleft(1L, CAST(at & 63 AS INT)) AS bit")
     table = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
-    bits = np.zeros(1 << (FILTER_POWER - 6), np.uint64)
+    bits = np.zeros(1 << (power - 6), np.uint64)
     bits[table.column("word").to_numpy()] = table.column("bits").to_numpy().view(np.uint64)
     return bits
 
 
 def _frequent_phrases(slices: DataFrame, least: int, longest: int, shards: int) -> tuple[DataFrame, np.ndarray]:
     """``key``, ``size`` and ``n`` of all phrases found ``least`` times, single words included, and their filter."""
-    filters = [np.zeros(1 << (FILTER_POWER - 6), np.uint64)]
+    n_words = slices.agg(F.sum("n_words")).first()[0] or 0
+    power = min(max((n_words // WORDS_PER_BIT).bit_length(), 16), MOST_FILTER_POWER)
+    filters = [np.zeros(1 << (power - 6), np.uint64)]
     counts: list[DataFrame] = []
     heavy: list[np.ndarray] = []
 
@@ -169,11 +171,11 @@ def _frequent_phrases(slices: DataFrame, least: int, longest: int, shards: int)
         shard = slices.where(F.col("shard") == step % shards).select("hashes", "numbers")
         found = shard.mapInArrow(scan, _COUNTS).groupBy("key", "size").agg(F.sum("n").alias("n"))
         counts.append(stored(found, "phrase-counts"))
-        heavy.append(_filter_of(counts[step].where(F.col("n") * shards >= least)))
+        heavy.append(_filter_of(counts[step].where(F.col("n") * shards >= least), power))
         # Phrases that aren't done yet were counted in the last cycle only.
-        filters.append(filters[step] | _filter_of(totals(max(0, step + 1 - shards)).where(F.col("size") < longest)))
+        filters.append(filters[step] | _filter_of(totals(max(0, step + 1 - shards)).where(F.col("size") < longest), power))
     frequent = stored(totals(0), "frequent-phrases")
-    return frequent, _filter_of(frequent)
+    return frequent, _filter_of(frequent, power)
 
 
 def _named(slices: DataFrame, bits: np.ndarray, longest: int) -> DataFrame:
