@@ -46,7 +46,12 @@ SLICE_BYTES = 4 << 20
 _WORDS = byte_table(spaces=b"\t ", breaks=b".,;:!?\n\x0b\x0c\r")
 _SLICES = "lang string, n_words long, words array<string>, hashes binary, numbers binary, shard int"
 _COUNTS = "key long, size byte, n long"
-_NAMED = "key long, lang string, phrase string, cuts array<struct<k:int,first:long,rest:long>>, inner array<long>"
+_PARTS = "key long, lang string, phrase string, a long, cuts array<struct<k:int,first:long,rest:long>>, inner array<long>"
+
+
+def _word_hashes(words: pa.Array, lang: str) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        return mix(hash_words(words) + mix(hash_words(pa.array([lang.encode()]))))
 
 
 def _number_words(shards: int):
@@ -57,8 +62,7 @@ def _number_words(shards: int):
         for k, batch in enumerate(by_slices(batches, SLICE_BYTES)):
             for lang in pc.unique(batch.column("lang")):
                 words, numbers = coded_tokens(batch.column("text").filter(pc.equal(batch.column("lang"), lang)), _WORDS)
-                with np.errstate(over="ignore"):
-                    hashes = mix(hash_words(words) + mix(hash_words(pa.array([lang.as_py().encode()]))))
+                hashes = _word_hashes(words, lang.as_py())
                 names = pc.if_else(pc.equal(words, b"\xff"), b"", words).cast(pa.string()).to_pylist()
                 row = [lang.as_py(), int((numbers >= 0).sum()), names, hashes.tobytes(), numbers.astype(np.int32).tobytes(), (part + k) % shards]
                 fields = pa.schema([("lang", pa.string()), ("n_words", pa.int64()), ("words", pa.list_(pa.string())), ("hashes", pa.binary()), ("numbers", pa.binary()), ("shard", pa.int32())])
@@ -178,39 +182,55 @@ def _frequent_phrases(slices: DataFrame, least: int, longest: int, shards: int)
     return frequent, _filter_of(frequent, power)
 
 
-def _named(slices: DataFrame, bits: np.ndarray, longest: int) -> DataFrame:
-    """Language and words of the phrases in the filter, with the hashes of the phrases within them."""
+def _name(bits: np.ndarray, wanted: np.ndarray, longest: int):
+    """Spells out the phrases in the filter ``wanted``, once in each task."""
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.uint64)
         for batch, row, hashes, numbers in _slice_arrays(batches):
-            words, spelled = hashes[numbers], batch.column("words")[row].values
+            spelled, lang = batch.column("words")[row].values, batch.column("lang")[row]
             for size, at, keys in active_phrases(hashes, numbers, bits, None, longest):
                 keys, first = np.unique(keys, return_index=True)
-                fresh = _has(bits, keys) & ~np.isin(keys, seen, assume_unique=True)
+                fresh = _has(wanted, keys) & ~np.isin(keys, seen, assume_unique=True)
                 keys, at = keys[fresh], at[first[fresh]]
-                if not len(keys):
-                    continue
                 seen = np.concatenate((seen, keys))
-                part = {(k, n): _keys(words, at + k, n).view(np.int64).tolist() for n in range(1, size) for k in range(size - n + 1)}
-                texts = pc.binary_join_element_wise(*(spelled.take(pa.array(numbers[at + k])) for k in range(size)), " ")
-                yield pa.RecordBatch.from_pylist(
-                    [
-                        {
-                            "key": key, "lang": batch.column("lang")[row].as_py(), "phrase": text,
-                            "cuts": [{"k": k, "first": part[0, k][i], "rest": part[k, size - k][i]} for k in range(1, size)],
-                            "inner": [hashes[i] for (_, n), hashes in part.items() if n > 1],
-                        }
-                        for i, (key, text) in enumerate(zip(keys.view(np.int64).tolist(), texts.to_pylist(), strict=True))
-                    ],
-                    schema=pa.schema([
-                        ("key", pa.int64()), ("lang", pa.string()), ("phrase", pa.string()),
-                        ("cuts", pa.list_(pa.struct([("k", pa.int32()), ("first", pa.int64()), ("rest", pa.int64())]))),
-                        ("inner", pa.list_(pa.int64())),
-                    ]),
-                )
-
-    return slices.select("lang", "words", "hashes", "numbers").mapInArrow(name, _NAMED).dropDuplicates(["key"])
+                phrase = pc.binary_join_element_wise(*(spelled.take(pa.array(numbers[at + k])) for k in range(size)), " ")
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.repeat(lang, len(keys)), phrase], names=["key", "lang", "phrase"])
+
+    return name
+
+
+def _named(slices: DataFrame, frequent: DataFrame, bits: np.ndarray, longest: int, shards: int) -> DataFrame:
+    """``key``, ``lang``, ``phrase`` and ``a`` of the frequent phrases.
+
+    Nearly all of them are in the first shard; the others are only searched for what is still missing.
+    """
+    left, named = frequent.where("size > 1").select("key", F.col("n").alias("a")), []
+    for shard in range(shards):
+        wanted = _filter_of(left, len(bits).bit_length() + 5)
+        found = slices.where(F.col("shard") == shard).select("lang", "words", "hashes", "numbers")
+        found = found.mapInArrow(_name(bits, wanted, longest), "key long, lang string, phrase string").dropDuplicates(["key"])
+        named.append(stored(found.join(left, "key"), "named-phrases"))
+        left = left.join(named[shard], "key", "left_anti")
+    return reduce(DataFrame.unionByName, named)
+
+
+def _with_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds to each phrase the hashes of its two parts for each cut, and of all shorter phrases within it."""
+    pair = pa.struct([("k", pa.int32()), ("first", pa.int64()), ("rest", pa.int64())])
+    for whole in batches:
+        for lang in pc.unique(whole.column("lang")):
+            batch = whole.filter(pc.equal(whole.column("lang"), lang))
+            split = pc.split_pattern(batch.column("phrase"), " ")
+            words, starts = _word_hashes(split.flatten().cast(pa.binary()), lang.as_py()), split.offsets.to_numpy()[:-1]
+            sizes = pc.list_value_length(split).to_numpy()
+            for size in np.unique(sizes).tolist():
+                own = np.flatnonzero(sizes == size)
+                part = {(k, n): _keys(words, starts[own] + k, n).view(np.int64).tolist() for n in range(1, size) for k in range(size - n + 1)}
+                cuts = [[{"k": k, "first": part[0, k][i], "rest": part[k, size - k][i]} for k in range(1, size)] for i in range(len(own))]
+                inner = [[keys[i] for (_, n), keys in part.items() if n > 1] for i in range(len(own))]
+                columns = [*batch.take(pa.array(own)).columns, pa.array(cuts, pa.list_(pair)), pa.array(inner, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "cuts", "inner"])
 
 
 def collocations(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST, top: int = TOP, shards: int = SHARDS) -> DataFrame:
@@ -228,7 +248,8 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONGE
     slices = spark.read.schema(_SLICES).parquet(path)
 
     frequent, bits = _frequent_phrases(slices, least, longest, shards)
-    phrases = stored(_named(slices, bits, longest).join(frequent.where("size > 1").withColumnRenamed("n", "a"), "key"), "named-phrases")
+    named = _named(slices, frequent, bits, longest, shards).select("key", "lang", "phrase", "a")
+    phrases = stored(named.mapInArrow(_with_parts, _PARTS), "phrase-parts")
     halves = phrases.select("key", "a", F.inline("cuts"))
     for part, n in (("first", "l"), ("rest", "r")):
         halves = halves.join(frequent.select(F.col("key").alias(part), F.col("n").alias(n)), part)
