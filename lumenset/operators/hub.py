@@ -4,7 +4,7 @@ A sample row has an image cell ``struct<bytes, path>``, an optional integer
 class column (``label`` or ``genre``), and optional detection annotations
 ``objects`` as parallel lists. Class names live in ``hub_features``: one
 names list per (repo, config, feature). Name lists are bounded lookups and are
-broadcast after a size check; everything else is a narrow projection or an
+joined by size; everything else is a narrow projection or an
 aggregation keyed by dataset configuration.
 """
 
@@ -126,7 +126,7 @@ def names_for(features: DataFrame, feature: str) -> DataFrame:
     )
 
 
-def _decode(index: Column, names: Column, on_error: str, what: str) -> Column:
+def name_at(index: Column, names: Column, on_error: str, what: str) -> Column:
     ok = names.isNotNull() & index.isNotNull() & (index >= 0) & (index < F.size(names))
     value = F.get(names, index.cast("int"))
     if on_error == "fail":
@@ -148,22 +148,22 @@ def decode_class_labels(
     rows = samples if keep_all else samples.where(F.col(label_col).isNotNull())
     joined = rows.join(names, CONFIG_KEY, "left")
     value = F.col(label_col)
-    decoded = F.when(value.isNotNull(), _decode(value, F.col("_names"), on_error, "class label"))
+    decoded = F.when(value.isNotNull(), name_at(value, F.col("_names"), on_error, "class label"))
     return joined.withColumn("label_name", decoded).drop("_names")
 
 
-def detect_index_base(samples: DataFrame) -> DataFrame:
-    """Per configuration with objects: 'zero' if id 0 occurs, 'one' if ids are exactly 1..max, else 'unclear'.
+def detect_index_base(samples: DataFrame, key: list[str] = CONFIG_KEY) -> DataFrame:
+    """Per configuration (or other ``key``) with objects: 'zero' if id 0 occurs, 'one' if ids are exactly 1..max, else 'unclear'.
 
     Ids are made distinct per configuration first (exact), so the verdict
     reads only the category lists and never image bytes.
     """
     ids = (
         samples.where(F.col("objects").isNotNull())
-        .select(*CONFIG_KEY, F.explode_outer("objects.category").alias("cid"))
+        .select(*key, F.explode_outer("objects.category").alias("cid"))
         .distinct()
     )
-    agg = ids.groupBy(*CONFIG_KEY).agg(
+    agg = ids.groupBy(*key).agg(
         F.count("cid").alias("distinct_ids"),
         F.min("cid").alias("min_id"),
         F.max("cid").alias("max_id"),
@@ -174,7 +174,7 @@ def detect_index_base(samples: DataFrame) -> DataFrame:
         .when((F.col("min_id") == 1) & (F.col("max_id") == F.col("distinct_ids")), F.lit("one"))
         .otherwise(F.lit("unclear"))
     )
-    return agg.select(*CONFIG_KEY, verdict.alias("verdict"), "distinct_ids", "min_id", "max_id")
+    return agg.select(*key, verdict.alias("verdict"), "distinct_ids", "min_id", "max_id")
 
 
 def effective_category_names(names: Column, verdict: Column) -> Column:
@@ -204,7 +204,7 @@ def decode_object_categories(
     eff = effective_category_names(F.col("_names"), F.col("_verdict"))
     decoded = F.when(
         eff.isNotNull(),
-        F.transform(F.col("objects.category"), lambda i: _decode(i, eff, on_error, "box category")),
+        F.transform(F.col("objects.category"), lambda i: name_at(i, eff, on_error, "box category")),
     )
     return joined.withColumn("category_name", decoded).drop("_names", "_verdict")
 
@@ -224,7 +224,7 @@ def hub_class_balance(samples: DataFrame, features: DataFrame) -> DataFrame:
     )
     joined = rows.join(names, [*CONFIG_KEY, "label_column"], "left")
     return (
-        joined.withColumn("label_name", _decode(F.col("_value"), F.col("_names"), "null", "class label"))
+        joined.withColumn("label_name", name_at(F.col("_value"), F.col("_names"), "null", "class label"))
         .groupBy(*CONFIG_KEY, "split", "label_column", "label_name")
         .agg(F.count(F.lit(1)).alias("rows"))
     )

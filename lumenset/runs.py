@@ -24,6 +24,7 @@ from lumenset.plans import enrich as enr
 from lumenset.plans import export as exp
 from lumenset.plans import photos
 from lumenset.plans import publish as pub
+from lumenset.plans import requests as req
 from lumenset.session import new_output_dir
 from lumenset.sinks import versioned
 from lumenset.streaming import jobs as stream
@@ -397,7 +398,7 @@ def exportable_config(spark: SparkSession, root: str, boxes: bool = False) -> tu
     with ``boxes``, one with box names comes first.
     """
     samples, features = _hub(spark, root)
-    named = hub.assign_filenames(samples).withColumn("_fp", hub.row_fingerprint(samples))
+    named = hub.assign_filenames(samples).withColumn("_fp", F.struct(*hub.ROW_KEY))
     per_name = named.groupBy(*hub.CONFIG_KEY, "image_filename").agg(F.count_distinct("_fp").alias("_variants"))
     bad = per_name.groupBy(*hub.CONFIG_KEY).agg(
         F.sum(((F.col("_variants") > 1) | hub.is_unsafe_name(F.col("image_filename"))).cast("int")).alias("_bad"),
@@ -493,20 +494,17 @@ def export_bundle(
     return exp.export_bundle(prepared, out_dir, shards, label_col is not None, objects, on_error)
 
 
-def export_many(spark: SparkSession, root: str, out_dir: str | None = None, specs=None) -> DataFrame:
+def export_many(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Export every (repo, config, class column) with a class-label names list, one bundle each."""
     samples, features = _hub(spark, root)
-    if specs is None:
-        rows = (
-            features.where(F.col("kind") == "class_label")
-            .select("repo_id", "config_name", "feature")
-            .distinct()
-            .orderBy("repo_id", "config_name", "feature")
-            .collect()
-        )
-        specs = [exp.BundleSpec(r["repo_id"], r["config_name"], r["feature"]) for r in rows]
-    out_dir = out_dir or new_output_dir(spark, "bundles")
-    return exp.export_many(samples, features, specs, out_dir, shards=1, on_error="null")
+    return req.export_many(samples, features, out_dir or new_output_dir(spark, "bundles"))
+
+
+def export_by_request(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Export every photo dataset that users asked for, each request into its own folder, and report the outcomes."""
+    samples, requests = (spark.read.parquet(table_path(root, name)) for name in ("hub_photos", "export_requests"))
+    report = req.export_requests(samples, requests, out_dir or new_output_dir(spark, "requested"))
+    return report.drop("exported", "exported_labelled")
 
 
 def validate_samples(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:

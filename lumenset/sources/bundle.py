@@ -2,9 +2,8 @@
 
 Spark's file sources skip names starting with ``_`` or ``.``, but such names
 are legal picture names in a bundle. Picture files and tar shards are
-therefore read through two small Python data sources: the driver lists the
-folder (names and sizes only, as Spark's own file index does) and splits the
-listing into input partitions; executors read the files. Sizes and pixel
+therefore read through small Python data sources: the driver lists the top of
+the folder only; executors list what is in its folders and read the files. Sizes and pixel
 dimensions are then computed with the JVM-side codec functions.
 """
 
@@ -12,26 +11,24 @@ from __future__ import annotations
 
 import posixpath
 import tarfile
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from lumenset import schemas
 from lumenset.functions.codec import picture_size, register_codec
-from lumenset.session import ship_package
-from lumenset.sinks.bundle import IMAGE_ANNOTATIONS, OBJECT_ANNOTATIONS, TEMP_SUFFIX
+from lumenset.operators.positions import global_offsets
+from lumenset.session import ship_package, stored
+from lumenset.sinks.bundle import IMAGE_ANNOTATIONS, OBJECT_ANNOTATIONS, TEMP_SUFFIX, filesystem_of
+from lumenset.sinks.folders import MANIFEST
 
 FILES_PER_PARTITION = 256
-_NOT_PICTURES = (IMAGE_ANNOTATIONS, OBJECT_ANNOTATIONS)
-
-
-def _filesystem(root: str):
-    from pyarrow import fs as pafs
-
-    if "://" in root:
-        return pafs.FileSystem.from_uri(root)
-    return pafs.LocalFileSystem(), root
+#: Bytes of an archive that one task reads.
+TASK_BYTES = 128 << 20
+_NOT_PICTURES = (IMAGE_ANNOTATIONS, OBJECT_ANNOTATIONS, MANIFEST)
 
 
 def _is_picture(rel: str) -> bool:
@@ -40,10 +37,9 @@ def _is_picture(rel: str) -> bool:
 
 
 class _Chunk(InputPartition):
-    def __init__(self, root: str, names: list[str]):
-        super().__init__(names)
-        self.root = root
-        self.names = names
+    def __init__(self, root: str, names: list[str], folder: str = ""):
+        super().__init__(folder or names)
+        self.root, self.names, self.folder = root, names, folder
 
 
 class PictureFilesReader(DataSourceReader):
@@ -51,21 +47,25 @@ class PictureFilesReader(DataSourceReader):
         self.root = options["path"]
 
     def partitions(self):
+        """One part for each folder at the top, listed by the task that reads it, and parts of the files beside them."""
         from pyarrow import fs as pafs
 
-        filesystem, base = _filesystem(self.root)
-        selector = pafs.FileSelector(base, recursive=True, allow_not_found=True)
-        names = sorted(
-            posixpath.relpath(info.path, base)
-            for info in filesystem.get_file_info(selector)
-            if info.type == pafs.FileType.File
-        )
-        names = [n for n in names if _is_picture(n)]
-        return [_Chunk(self.root, names[i : i + FILES_PER_PARTITION]) for i in range(0, len(names), FILES_PER_PARTITION)]
+        filesystem, base = filesystem_of(self.root)
+        infos = filesystem.get_file_info(pafs.FileSelector(base, recursive=False, allow_not_found=True))
+        folders = sorted(i.base_name for i in infos if i.type == pafs.FileType.Directory and _is_picture(i.base_name))
+        names = sorted(i.base_name for i in infos if i.type == pafs.FileType.File and _is_picture(i.base_name))
+        parts = [_Chunk(self.root, names[i : i + FILES_PER_PARTITION]) for i in range(0, len(names), FILES_PER_PARTITION)]
+        return [*parts, *(_Chunk(self.root, [], folder) for folder in folders)]
 
     def read(self, partition):
-        filesystem, base = _filesystem(partition.root)
-        for rel in partition.names:
+        from pyarrow import fs as pafs
+
+        filesystem, base = filesystem_of(partition.root)
+        names = partition.names
+        if partition.folder:
+            infos = filesystem.get_file_info(pafs.FileSelector(posixpath.join(base, partition.folder), recursive=True))
+            names = sorted(posixpath.relpath(i.path, base) for i in infos if i.type == pafs.FileType.File)
+        for rel in filter(_is_picture, names):
             with filesystem.open_input_stream(posixpath.join(base, rel)) as fh:
                 content = fh.read()
             yield rel, len(content), content
@@ -92,16 +92,16 @@ class TarMembersReader(DataSourceReader):
     def partitions(self):
         from pyarrow import fs as pafs
 
-        filesystem, base = _filesystem(self.root)
+        filesystem, base = filesystem_of(self.root)
         infos = filesystem.get_file_info(pafs.FileSelector(base, recursive=False, allow_not_found=True))
         tars = sorted(posixpath.basename(i.path) for i in infos if i.type == pafs.FileType.File and i.path.endswith(".tar"))
         return [_Chunk(self.root, [t]) for t in tars]
 
     def read(self, partition):
-        filesystem, base = _filesystem(partition.root)
+        filesystem, base = filesystem_of(partition.root)
         for shard in partition.names:
-            with filesystem.open_input_stream(posixpath.join(base, shard)) as fh:
-                with tarfile.open(fileobj=fh, mode="r|") as tar:
+            with filesystem.open_input_file(posixpath.join(base, shard)) as fh:
+                with tarfile.open(fileobj=fh, mode="r:") as tar:
                     for member in tar:
                         if not member.isfile():
                             continue
@@ -111,7 +111,7 @@ class TarMembersReader(DataSourceReader):
                             kind = "object_annotations"
                         else:
                             kind = "image"
-                        yield shard, member.name, kind, member.size
+                        yield shard, member.name, kind, member.size, member.offset_data
 
 
 class TarMembers(DataSource):
@@ -122,7 +122,7 @@ class TarMembers(DataSource):
         return "lumenset_tar_members"
 
     def schema(self):
-        return "shard string, name string, kind string, size bigint"
+        return "shard string, name string, kind string, size bigint, start bigint"
 
     def reader(self, schema):
         return TarMembersReader(self.options)
@@ -148,7 +148,32 @@ def read_image_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_tar_shards(spark: SparkSession, folder: str) -> DataFrame:
     """One row per tar member: shard file name, member name, kind and size."""
     _register(spark)
-    return spark.read.format(TarMembers.name()).option("path", folder).load()
+    return spark.read.format(TarMembers.name()).option("path", folder).load().drop("start")
+
+
+def read_archive(spark: SparkSession, folder: str, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """One row per tar member with its ``content``; ``shard``, ``name``, ``kind`` and ``size`` as in `read_tar_shards`.
+
+    The headers are read first, skipping the contents, and give the place of each member. Members are
+    then dealt out by their bytes and read from these places, so a single large tar keeps many tasks busy.
+    """
+    _register(spark)
+    index = stored(spark.read.format(TarMembers.name()).option("path", folder).load(), "tar-index")
+    placed = global_offsets(index, ["shard", "start"], "size").withColumn("task", F.floor(F.col("_start") / task_bytes).cast("int"))
+    tasks = (placed.agg(F.max("task")).first()[0] or 0) + 1
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = filesystem_of(folder)
+        for batch in batches:
+            for row in batch.to_pylist():
+                with filesystem.open_input_file(posixpath.join(base, row["shard"])) as fh:
+                    content = fh.read_at(row["size"], row["start"])
+                values = [row["shard"], row["name"], row["kind"], row["size"], content]
+                types = [pa.string(), pa.string(), pa.string(), pa.int64(), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types, strict=True)], names=["shard", "name", "kind", "size", "content"])
+
+    ordered = placed.repartitionById(tasks, "task").sortWithinPartitions("shard", "start").select(*index.columns)
+    return ordered.mapInArrow(read, "shard string, name string, kind string, size long, content binary")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
