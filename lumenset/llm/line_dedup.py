@@ -112,7 +112,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     return joined.select(
         "row",
         F.size("lines").cast("long").alias("n_lines"),
-        F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_dropped"),
+        F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long").alias("n_dropped"),
         F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(kept).alias("kept_text"),
     )
 

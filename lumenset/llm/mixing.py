@@ -138,11 +138,14 @@ def schedule(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = SEED)
 
 
 def mix_report(docs: DataFrame) -> DataFrame:
-    """One row per document: its size, its source's size and target, and the words the mix takes of it."""
+    """One row per document: its size, its source's size and target, and the words the mix takes of it.
+
+    ``slots`` are the places in the schedule that take them, in order; null for none.
+    """
     documents, pieces = schedule(docs.select("doc_id", count_words(F.col("text")).alias("size"), "source"))
-    taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"))
+    taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"), F.sort_array(F.collect_set("slot")).alias("slots"))
     return documents.join(taken, "row", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "slots"
     )
 
 

@@ -11,7 +11,10 @@ Two documents are linked when their sets share at least 85 % of their union (or
 3. Within a list, sketches of the union of two sets estimate how alike they are. Sets that fit into
    the sketch whole are compared exactly at once, and of their links only a spanning tree is kept.
    Long lists are split into blocks, so no task holds one whole and no pairs are written out.
-4. Pairs with a longer set are confirmed on the full sets, made anew from the texts.
+4. Pairs with a longer set are confirmed on the full sets, made anew from the texts. Of pairs that are
+   almost sure to be linked, a tree is enough to connect a group, so copies don't add up to all pairs.
+
+Texts are never shuffled: tasks read them in place, and a filter tells which ones are needed.
 
 The chance to miss a link is below 1e-7 for each pair (`kept_share`). Texts too short for a run are
 one run. Null and empty texts, and those without words, have an empty set and are linked with
@@ -29,6 +32,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lumenset.llm.bits import filter_of, has, power_for
 from lumenset.llm.words import by_slices, hash_words, mix, owners, split_words, window_hashes, window_starts
 from lumenset.operators.components import connected_components
 from lumenset.session import ship_package, stored
@@ -132,10 +136,12 @@ def _tree(linked: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
                 yield row, near
 
 
-def compare_block(sizes: np.ndarray, sketches: list[np.ndarray], apart: np.ndarray | None, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links among sets, and pairs still to be confirmed, as two arrays of index pairs.
+def compare_block(sizes: np.ndarray, sketches: list[np.ndarray], apart: np.ndarray | None, percent: int, trees: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Links among sets, pairs that are almost sure to be linked, and unclear pairs, as arrays of index pairs.
 
-    ``apart``: if given, only rows that differ in it are compared.
+    ``apart``: if given, only rows that differ in it are compared. Of links and almost sure pairs, only
+    a tree for each connected group is given, and no unclear pairs within a group. Without ``trees``,
+    almost sure pairs count as unclear.
     """
     n = len(sizes)
     kept = np.array([len(s) for s in sketches])
@@ -156,38 +162,46 @@ def compare_block(sizes: np.ndarray, sketches: list[np.ndarray], apart: np.ndarr
     whole = kept == sizes
     both_whole = whole[:, None] & whole[None, :]
     linked = both_whole & (100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared))
-    maybe = np.zeros((0, 2), np.int64)
-    if apart is not None:
-        linked &= apart[:, None] != apart[None, :]
-    np.fill_diagonal(linked, False)
-    if not whole.all():
-        one, two = np.nonzero(np.triu(~both_whole & (shared > 0), 1))
+    # Sketches cover the union of two sets up to where the first of them ends.
+    top = np.array([s[-1] if not w else np.uint64(2**64 - 1) for s, w in zip(sketches, whole, strict=True)])
+    below = np.array([np.searchsorted(s, top, side="right") for s in sketches], np.float32)
+    own = np.diag(below)
+    union = np.where(top[:, None] <= top[None, :], own[:, None] + below.T, below + own[None, :]) - shared
+    likely, slack = union * (percent / 100), SLACK * np.sqrt(union * (percent / 100) * (1 - percent / 100))
+    fits = ~both_whole & (shared > 0) & (100 * np.minimum.outer(sizes, sizes) >= percent * np.maximum.outer(sizes, sizes))
+    other = fits & (shared >= likely - slack)
+    near = linked | (fits & (shared >= likely + slack)) if trees else linked.copy()
+    for matrix in (near, other):
+        np.fill_diagonal(matrix, False)
         if apart is not None:
-            one, two = (x[apart[one] != apart[two]] for x in (one, two))
-        top = np.array([s[-1] if not w else np.uint64(2**64 - 1) for s, w in zip(sketches, whole, strict=True)])
-        found = []
-        for a, b in zip(one.tolist(), two.tolist(), strict=True):
-            limit = min(top[a], top[b])
-            union = sum(np.searchsorted(sketches[x], limit, side="right") for x in (a, b)) - shared[a, b]
-            p = percent / 100
-            if shared[a, b] >= union * p - SLACK * (union * p * (1 - p)) ** 0.5:
-                found.append((a, b))
-        maybe = np.array(found, np.int64).reshape(-1, 2)
-    links = [np.column_stack((np.full(len(near), row), near)) for row, near in _tree(linked)]
-    return np.concatenate([np.zeros((0, 2), np.int64), *links]), maybe
-
-
-def _compare_lists(percent: int):
+            matrix &= apart[:, None] != apart[None, :]
+    edges = [np.column_stack((np.full(len(found), row), found)) for row, found in _tree(near)]
+    edges = np.concatenate([np.zeros((0, 2), np.int64), *edges])
+    group = _groups(n, edges)
+    unclear = np.argwhere(np.triu(other & (group[:, None] != group[None, :])))
+    sure = linked[edges[:, 0], edges[:, 1]]
+    return edges[sure], edges[~sure], unclear
+
+
+def _groups(n: int, edges: np.ndarray) -> np.ndarray:
+    """A number for each of ``n`` rows, equal for rows that a tree of edges connects; edges come from the root on."""
+    group = np.arange(n)
+    for one, two in edges.tolist():
+        group[two] = group[one]
+    return group
+
+
+def _compare_lists(percent: int, trees: bool = True):
     """Compares the sets of each list block; its rows come one after the other."""
 
     def compare(rows: pa.Table) -> pa.RecordBatch:
         ids, sizes = rows.column("doc_id").to_numpy(), rows.column("n_shingles").to_numpy()
         sketches = [np.frombuffer(s, np.uint64) for s in rows.column("sketch").to_pylist()]
         apart = rows.column("block").to_numpy() if rows.column("one")[0].as_py() != rows.column("two")[0].as_py() else None
-        links, maybe = compare_block(sizes, sketches, apart, percent)
-        pairs = ids[np.concatenate((links, maybe))]
-        sure = np.arange(len(pairs)) < len(links)
-        return pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=1)), pa.array(pairs.max(axis=1)), pa.array(sure)], names=["a", "b", "sure"])
+        found = compare_block(sizes, sketches, apart, percent, trees)
+        pairs = ids[np.concatenate(found)]
+        kind = np.repeat(["sure", "likely", "unclear"], [len(f) for f in found])
+        return pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=1)), pa.array(pairs.max(axis=1)), pa.array(kind)], names=["a", "b", "kind"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -245,21 +259,30 @@ def _once(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids, "doc_id", "left_anti").unionByName(once)
 
 
-def _list_entries(docs: DataFrame, lists: DataFrame, run: int) -> DataFrame:
-    """The inverted lists with their sets: ``value``, blocks ``one`` and ``two``, own ``block``, and the set's id, size and sketch.
+def _only_some(docs: DataFrame, ids: DataFrame, work, schema: str) -> DataFrame:
+    """``work`` on the texts of the documents with these ids, and few others; texts are read in place and never shuffled."""
+    keys = ids.select(F.xxhash64("doc_id").alias("key"))
+    bits = filter_of(keys, power_for(16 * keys.count()))
 
-    Texts meet their lists in one join, and sketches are shuffled only to the lists.
-    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen = batch.filter(pa.array(has(bits, batch.column("key").to_numpy().view(np.uint64))))
+            yield from work(by_slices([chosen]))
+
+    return docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key")).mapInArrow(run, schema)
+
+
+def _list_entries(docs: DataFrame, lists: DataFrame, run: int) -> DataFrame:
+    """The inverted lists with their sets: ``value``, blocks ``one`` and ``two``, own ``block``, and the set's id, size and sketch."""
 
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_slices(batches):
+        for batch in batches:
             values, offsets = text_sets(batch.column("text"), run)
             kept = _binaries(*_least(values, offsets, SKETCH))
-            columns = [batch.column("doc_id"), batch.column("lists"), pa.array(np.diff(offsets), pa.int64()), kept]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "lists", "n_shingles", "sketch"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(offsets), pa.int64()), kept], names=["doc_id", "n_shingles", "sketch"])
 
-    schema = "doc_id long, lists array<struct<value:long,blocks:int,block:int>>, n_shingles long, sketch binary"
-    rows = docs.join(lists, "doc_id").mapInArrow(sketches, schema).select("doc_id", "n_shingles", "sketch", F.inline("lists"))
+    made = _only_some(docs, lists, sketches, "doc_id long, n_shingles long, sketch binary")
+    rows = made.join(lists, "doc_id").select("doc_id", "n_shingles", "sketch", F.inline("lists"))
     paired = rows.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
     return paired.withColumns({"one": F.least("block", "with"), "two": F.greatest("block", "with")}).drop("with")
 
@@ -268,11 +291,11 @@ def _full_sets(docs: DataFrame, ids: DataFrame, run: int) -> DataFrame:
     """All hashes of the documents with these ids: ``doc_id`` and ``hashes``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_slices(batches):
+        for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _binaries(*text_sets(batch.column("text"), run))], names=["doc_id", "hashes"])
 
     few = stored(ids.select("doc_id").distinct(), "candidate-ids")
-    return stored(docs.join(few, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, hashes binary"), "candidate-sets")
+    return stored(_only_some(docs, few, sets, "doc_id long, hashes binary").join(few, "doc_id", "left_semi"), "candidate-sets")
 
 
 def _confirm(docs: DataFrame, pairs: DataFrame, percent: int, run: int) -> DataFrame:
@@ -292,6 +315,19 @@ def _confirm(docs: DataFrame, pairs: DataFrame, percent: int, run: int) -> DataF
     return both.where(F.arrow_udf(linked, "boolean")("full_a", "full_b")).select("a", "b")
 
 
+def _links(docs: DataFrame, entries: DataFrame, percent: int, run: int) -> DataFrame:
+    """Links (a, b) that connect all sets linked in some list."""
+    schema = "a long, b long, kind string"
+    pairs = stored(entries.mapInArrow(_compare_lists(percent), schema).distinct(), "similar-pairs")
+    checked = stored(_confirm(docs, pairs.where("kind != 'sure'").select("a", "b").distinct(), percent, run), "confirmed-pairs")
+    links = pairs.where("kind = 'sure'").select("a", "b").unionByName(checked)
+    if not pairs.where("kind = 'likely'").join(checked, ["a", "b"], "left_anti").isEmpty():
+        # An almost sure pair was not linked after all, so its tree may hide others: all pairs are checked.
+        every = stored(entries.mapInArrow(_compare_lists(percent, trees=False), schema).select("a", "b").distinct(), "all-similar-pairs")
+        links = links.unionByName(_confirm(docs, every, percent, run))
+    return links
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT, run: int = RUN_WORDS) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -308,8 +344,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT, run:
     repeated = stored(documents.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id"), "repeated-ids")
     docs = _once(docs, repeated)
     rows = _list_entries(docs, lists, run).repartition("value", "one", "two").sortWithinPartitions("value", "one", "two")
-    pairs = stored(rows.mapInArrow(_compare_lists(percent), "a long, b long, sure boolean").distinct(), "similar-pairs")
-    links = pairs.where("sure").select("a", "b").unionByName(_confirm(docs, pairs.where("not sure").select("a", "b"), percent, run))
+    links = _links(docs, rows, percent, run)
     groups = stored(connected_components(links), "near-groups").withColumnsRenamed({"node": "first_id", "component": "group_id"})
     named = sets.join(groups, "first_id", "left").select(*(F.col(k).alias(f"s_{k}") for k in key), F.coalesce("group_id", "first_id").alias("group_id"))
     same = [F.col(k) == F.col(f"s_{k}") for k in key]

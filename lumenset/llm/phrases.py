@@ -30,6 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lumenset.llm.bits import filter_of, has, power_for
 from lumenset.llm.tokens import byte_table, coded_tokens
 from lumenset.llm.words import by_slices, hash_words, mix
 from lumenset.session import new_output_dir, ship_package, stored
@@ -39,8 +40,8 @@ LEAST_COUNT, LONGEST, SHARDS = 30, 4, 3
 TOP = 2000
 #: A phrase goes if a longer one that holds it has this share of its occurrences.
 COVERED_PERCENT = 80
-#: A filter of phrases has a bit for so many words of the corpus, and two to this power bits at most.
-WORDS_PER_BIT, MOST_FILTER_POWER = 8, 28
+#: A filter of phrases has a bit for so many words of the corpus.
+WORDS_PER_BIT = 8
 SLICE_BYTES = 4 << 20
 
 _WORDS = byte_table(spaces=b"\t ", breaks=b".,;:!?\n\x0b\x0c\r")
@@ -71,12 +72,6 @@ def _number_words(shards: int):
     return number
 
 
-def _has(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Whether the filter has a bit for each key."""
-    at = keys >> np.uint64(59 - len(bits).bit_length())
-    return (bits[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
-
-
 def _keys(words: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
     """The hash of the phrase of ``size`` words at each of these places."""
     factors = mix(np.arange(1, size + 1, dtype=np.uint64) << np.uint64(32)) | np.uint64(1)
@@ -97,19 +92,19 @@ def active_phrases(hashes: np.ndarray, numbers: np.ndarray, bits: np.ndarray, be
     Phrases that already were so by the filter ``before`` are left out.
     """
     words, single = hashes[numbers], _word_keys(hashes)
-    now = _has(bits, single)[numbers] & (numbers >= 0)
-    old = _has(before, single)[numbers] & (numbers >= 0) if before is not None else np.zeros(len(now), bool)
+    now = has(bits, single)[numbers] & (numbers >= 0)
+    old = has(before, single)[numbers] & (numbers >= 0) if before is not None else np.zeros(len(now), bool)
     for size in range(2, longest + 1):
         both, done = now[:-1] & now[1:], old[:-1] & old[1:]
         at = np.flatnonzero(both)
         keys = _keys(words, at, size)
         new = ~done[at]
         yield size, at[new], keys[new]
-        frequent = _has(bits, keys)
+        frequent = has(bits, keys)
         now, old = np.zeros(len(both), bool), np.zeros(len(both), bool)
         now[at] = frequent
         if before is not None:
-            old[at] = done[at] & _has(before, keys)
+            old[at] = done[at] & has(before, keys)
 
 
 def _slice_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, np.ndarray, np.ndarray]]:
@@ -141,25 +136,15 @@ def _only(bits: np.ndarray):
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(_has(bits, batch.column("key").to_numpy().view(np.uint64))))
+            yield batch.filter(pa.array(has(bits, batch.column("key").to_numpy().view(np.uint64))))
 
     return keep
 
 
-def _filter_of(frequent: DataFrame, power: int) -> np.ndarray:
-    """One bit, of two to the ``power``, for the hash of each phrase."""
-    at = frequent.select(F.shiftrightunsigned("key", 64 - power).alias("at"))
-    words = at.selectExpr("shiftright(at, 6) AS word", "shiftleft(1L, CAST(at & 63 AS INT)) AS bit")
-    table = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
-    bits = np.zeros(1 << (power - 6), np.uint64)
-    bits[table.column("word").to_numpy()] = table.column("bits").to_numpy().view(np.uint64)
-    return bits
-
-
 def _frequent_phrases(slices: DataFrame, least: int, longest: int, shards: int) -> tuple[DataFrame, np.ndarray]:
     """``key``, ``size`` and ``n`` of all phrases found ``least`` times, single words included, and their filter."""
     n_words = slices.agg(F.sum("n_words")).first()[0] or 0
-    power = min(max((n_words // WORDS_PER_BIT).bit_length(), 16), MOST_FILTER_POWER)
+    power = power_for(n_words // WORDS_PER_BIT)
     filters = [np.zeros(1 << (power - 6), np.uint64)]
     counts: list[DataFrame] = []
     heavy: list[np.ndarray] = []
@@ -175,11 +160,11 @@ def _frequent_phrases(slices: DataFrame, least: int, longest: int, shards: int)
         shard = slices.where(F.col("shard") == step % shards).select("hashes", "numbers")
         found = shard.mapInArrow(scan, _COUNTS).groupBy("key", "size").agg(F.sum("n").alias("n"))
         counts.append(stored(found, "phrase-counts"))
-        heavy.append(_filter_of(counts[step].where(F.col("n") * shards >= least), power))
+        heavy.append(filter_of(counts[step].where(F.col("n") * shards >= least), power))
         # Phrases that aren't done yet were counted in the last cycle only.
-        filters.append(filters[step] | _filter_of(totals(max(0, step + 1 - shards)).where(F.col("size") < longest), power))
+        filters.append(filters[step] | filter_of(totals(max(0, step + 1 - shards)).where(F.col("size") < longest), power))
     frequent = stored(totals(0), "frequent-phrases")
-    return frequent, _filter_of(frequent, power)
+    return frequent, filter_of(frequent, power)
 
 
 def _name(bits: np.ndarray, wanted: np.ndarray, longest: int):
@@ -191,7 +176,7 @@ def _name(bits: np.ndarray, wanted: np.ndarray, longest: int):
             spelled, lang = batch.column("words")[row].values, batch.column("lang")[row]
             for size, at, keys in active_phrases(hashes, numbers, bits, None, longest):
                 keys, first = np.unique(keys, return_index=True)
-                fresh = _has(wanted, keys) & ~np.isin(keys, seen, assume_unique=True)
+                fresh = has(wanted, keys) & ~np.isin(keys, seen, assume_unique=True)
                 keys, at = keys[fresh], at[first[fresh]]
                 seen = np.concatenate((seen, keys))
                 phrase = pc.binary_join_element_wise(*(spelled.take(pa.array(numbers[at + k])) for k in range(size)), " ")
@@ -207,7 +192,7 @@ def _named(slices: DataFrame, frequent: DataFrame, bits: np.ndarray, longest: in
     """
     left, named = frequent.where("size > 1").select("key", F.col("n").alias("a")), []
     for shard in range(shards):
-        wanted = _filter_of(left, len(bits).bit_length() + 5)
+        wanted = filter_of(left, len(bits).bit_length() + 5)
         found = slices.where(F.col("shard") == shard).select("lang", "words", "hashes", "numbers")
         found = found.mapInArrow(_name(bits, wanted, longest), "key long, lang string, phrase string").dropDuplicates(["key"])
         named.append(stored(found.join(left, "key"), "named-phrases"))

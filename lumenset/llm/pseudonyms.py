@@ -1,6 +1,6 @@
 """Pseudonyms for personal data that keep its format.
 
-Payment cards, phone numbers, IP addresses, dates, e-mail addresses and quoted hexadecimal tokens are
+Payment cards, phone numbers, identity numbers like 123-45-6789, IP addresses, dates, e-mail addresses and quoted hexadecimal tokens are
 found in whole texts and validated: a card's check digit, the ranges of an address, a day that exists.
 Each is then moved to another value of the same format by a keyed permutation (a Feistel network), so
 equal values stay equal in all documents, different ones stay different, and a card remains a valid
@@ -31,6 +31,7 @@ _NUMBERS = re.compile(
     r"(?<![\w.+-])(?:"
     r"(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)"
     r"|(?P<date>\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?!\d)"
+    r"|(?P<identity>\d{3}-\d\d-\d{4})(?![\d-])"
     r"|(?P<phone>(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}|\+\d{1,3}(?:[ .-]?(?:\(\d{1,4}\)|\d{2,4})){2,5})(?!\d)"
     r"|(?P<card>\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{4}|\d{4}[ -]\d{6}[ -]\d{5}|\d{13,19})(?!\d)"
     r")"
@@ -68,7 +69,7 @@ def _spell(text: str, alphabets: tuple[str, ...], key: bytes, kind: str, back: b
     value = 0
     for i, a in places:
         value = value * len(a) + a.index(text[i])
-    value = permute(value, prod(len(a) for _, a in places), key, kind + re.sub("[0-9]", "0", text) * (kind == "phone"), back)
+    value = permute(value, prod(len(a) for _, a in places), key, kind, back)
     out = list(text)
     for i, a in reversed(places):
         value, digit = divmod(value, len(a))
@@ -92,15 +93,39 @@ def _card(text: str, key: bytes, back: bool) -> str | None:
 
 
 def _date(text: str, key: bytes, back: bool) -> str | None:
-    iso = text[4] == "-"
+    """Day first where that gives a day, else month first; these move among the dates that can only be read so."""
+    iso, month_first = text[4] == "-", False
+    parts = [int(p) for p in (text.split("-") if iso else re.split("[./]", text)[::-1])]
+    if not iso and parts[1] > 12:
+        month_first, parts = True, [parts[0], parts[2], parts[1]]
     try:
-        day = dt.date(*map(int, text.split("-") if iso else re.split("[./]", text)[::-1])).toordinal() - _FIRST_DAY
+        day = dt.date(*parts).toordinal() - _FIRST_DAY
     except ValueError:
         return None
     if not 0 <= day < _DAYS:
         return None
-    new = dt.date.fromordinal(permute(day, _DAYS, key, "date", back) + _FIRST_DAY)
-    return new.isoformat() if iso else f"{new.day:02}{text[2]}{new.month:02}{text[5]}{new.year:04}"
+    while True:
+        day = permute(day, _DAYS, key, "date", back)
+        new = dt.date.fromordinal(day + _FIRST_DAY)
+        if not month_first or new.day > 12:
+            break
+    first, second = (new.month, new.day) if month_first else (new.day, new.month)
+    return new.isoformat() if iso else f"{first:02}{text[2]}{second:02}{text[5]}{new.year:04}"
+
+
+def _is_identity(number: int) -> bool:
+    """Whether nine digits can be an identity number: no part is all zeros, and 666 and 900 on don't start one."""
+    area, group, serial = number // 1_000_000, number // 10_000 % 100, number % 10_000
+    return area not in (0, 666) and area < 900 and group > 0 and serial > 0
+
+
+def _identity(text: str, key: bytes, back: bool) -> str | None:
+    number = int(text.replace("-", ""))
+    if not _is_identity(number):
+        return None
+    while not _is_identity(number := permute(number, 10**9, key, "identity", back)):
+        pass
+    return f"{number // 1_000_000:03}-{number // 10_000 % 100:02}-{number % 10_000:04}"
 
 
 def _address(text: str, key: bytes, back: bool) -> str | None:
@@ -114,7 +139,8 @@ def _address(text: str, key: bytes, back: bool) -> str | None:
 def _phone(text: str, key: bytes, back: bool) -> str | None:
     if not 8 <= sum(c.isdigit() for c in text) <= 15:
         return None
-    code = re.match(r"\+\d{1,3}(?=\D)|", text)[0]
+    # The rest of a number is the same in all layouts, with the country code 1 or without it.
+    code = re.match(r"\+1(?=\D*(?:\d\D*){10}$)|\+\d{1,3}(?=\D)|", text)[0]
     return code + _spell(text[len(code) :], _ALPHABETS[:1], key, "phone", back)
 
 
@@ -133,7 +159,7 @@ def pseudonymize(text: str, key: bytes, back: bool = False) -> tuple[str, int]:
         if kind == "token":
             new = _spell(old, (_HEX[old.upper() == old],), key, kind, back)
         else:
-            new = {"ip": _address, "date": _date, "phone": _phone, "card": _card, "email": _email}[kind](old, key, back)
+            new = {"ip": _address, "date": _date, "identity": _identity, "phone": _phone, "card": _card, "email": _email}[kind](old, key, back)
         count += new is not None
         return old if new is None else new
 

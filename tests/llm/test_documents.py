@@ -105,6 +105,15 @@ def test_long_texts_are_confirmed_on_full_sets(spark):
     assert collected(near_dedup.near_duplicate_groups(table)) == brute_groups(texts_of(table))
 
 
+def test_many_long_near_copies_give_few_pairs(spark):
+    # Made-up texts of 900 words; each copy lacks a few words of its own.
+    base = prose(900, 11).split()
+    texts = {k: " ".join(w for i, w in enumerate(base) if i % 300 != k % 300) for k in range(300)}
+    far = {1000 + k: " ".join(w for i, w in enumerate(base) if i % 19 != k) for k in range(12)}
+    table = spark.createDataFrame([*texts.items(), *far.items()], "doc_id long, text string")
+    assert collected(near_dedup.near_duplicate_groups(table)) == brute_groups(texts | far)
+
+
 def hash_of(text):
     return int(digest(text)[:8], 16)
 
@@ -241,3 +250,24 @@ def test_empty_tables(docs):
 def test_filters_keep_the_columns(docs):
     for stage in (quality_rules.keep_good, line_dedup.without_repeated_lines, near_dedup.keep_one_of_each, mixing.mixed_documents):
         assert stage(docs).columns == docs.columns
+
+
+def test_numbers_stay_linked_in_all_layouts():
+    # Invented numbers.
+    key = pseudonyms.TRIAL_KEY
+    phones = ["(617) 555-7713", "617-555-7713", "+1 617-555-7713", "+1 (617) 555-7713", "+1-617-555-7713"]
+    new = [pseudonyms.pseudonymize(f"Call {p} now", key)[0] for p in phones]
+    assert len({re.sub(r"\D", "", t)[-10:] for t in new}) == 1 and "5557713" not in re.sub(r"\D", "", new[0])
+    for text in (*phones, "12/25/1990", "25/12/1990", "1990-12-25", "03.04.2001", "123-45-6789"):
+        changed, count = pseudonyms.pseudonymize(f"On {text}, yes", key)
+        assert count == 1 and text not in changed
+        assert pseudonyms.pseudonymize(changed, key, back=True) == (f"On {text}, yes", 1)
+    for text in ("000-12-3456", "13/13/1990", "666-01-0001"):
+        assert pseudonyms.pseudonymize(text, key) == (text, 0)
+
+
+def test_pseudonyms_of_a_table(spark):
+    rows = spark.createDataFrame([(1, "Call 617-555-7713"), (2, None), (3, ""), (None, "617-555-7713 again")], "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_replaced) for r in pseudonyms.pseudonymized_documents(rows).collect()}
+    assert got[1][1] == got[None][1] == 1 and got[1][0][5:] == got[None][0][:12] != "617-555-7713"
+    assert got[2][0] is None and got[3] == ("", 0)
