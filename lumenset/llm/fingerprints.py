@@ -126,14 +126,14 @@ def changed_paragraphs(old: DataFrame, new: DataFrame) -> DataFrame:
 
     pairs = old.alias("old").join(new.alias("new"), "doc_id").where("old.fingerprint != new.fingerprint")
     pairs = pairs.select(
-        "doc_id", *(F.flatten(F.transform(own(a, b), lambda s: s["paragraphs"])).alias(a) for a, b in (("old", "new"), ("new", "old")))
+        "doc_id", *(F.flatten(F.transform(own(a, b), lambda s: s["paragraphs"])).alias(f"{a}_only") for a, b in (("old", "new"), ("new", "old")))
     )
 
     def only(side: str, other: str):
         left = F.filter(side, lambda p: ~F.array_contains(F.col(f"{other}.hash"), p["hash"]))
         return F.transform(left, lambda p: F.struct(p["start"].alias("start"), p["length"].alias("length")))
 
-    return pairs.select("doc_id", only("old", "new").alias("removed"), only("new", "old").alias("added"))
+    return pairs.select("doc_id", only("old_only", "new_only").alias("removed"), only("new_only", "old_only").alias("added"))
 
 
 def _followed(cuts: np.ndarray, least: int):
