@@ -32,6 +32,8 @@ POINTS, STEP = 2**31, 1327217885
 CELLS = 4096
 #: Rows that one task puts in order at most, on average.
 ORDERED_ROWS = 2_000
+#: Slots whose documents go into one file of the mix.
+FILE_SLOTS = 2_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple = WEIGHTS, share: float = TOTAL_SHARE, most: float = MAX_REPEATS) -> DataFrame:
@@ -101,40 +103,85 @@ def _slots(sources: DataFrame, count: int) -> DataFrame:
     return _running(ranked, ["slot"], F.lit(1)).select("src", "slot", F.col("before").alias("rank"))
 
 
-def schedule(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
-    """The documents and their mix.
+def _source_key(source: Column) -> Column:
+    """The source as a text that is never null, and differs for null and empty names."""
+    return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
 
-    ``docs`` has columns ``doc_id``, ``size`` and ``source``. The first result has them and ``row``,
-    ``source_size`` and ``target``. The second has a row for each piece of the mix: ``slot`` (its
-    place), ``row``, ``start`` (the document's words before it) and ``words``.
+
+def _parts(sizes: DataFrame, sources: DataFrame, slots: DataFrame) -> DataFrame:
+    """What the rows of each ``key`` and ``part`` need to find their places in the mix.
+
+    ``part_start`` counts the source's words before the part, ``length`` is that of the source's blocks,
+    and ``slots`` maps the ranks of the blocks that the part gives words to, to their slots.
     """
-    sizes = stored(docs.select("doc_id", "size", "source").withColumn("row", F.monotonically_increasing_id()), "mix-sizes")
-    sources = stored(source_targets(sizes), "mix-sources")
-    documents = sizes.join(
-        sources.withColumnRenamed("source", "s_name"), F.col("source").eqNullSafe(F.col("s_name")), "left"
-    ).drop("s_name")
-    words, n_docs = sources.agg(F.sum("target"), F.sum("n_docs")).first()
-    slots = stored(_slots(sources, int((words or 0) // block_words) + 1), "mix-slots")
     blocks = slots.groupBy("src").agg(F.count(F.lit(1)).alias("n_slots"))
+    known = sources.join(blocks, "src", "left").select(
+        "src", _source_key(F.col("source")).alias("key"), "source_size", "target", F.round("target").cast("long").alias("goal"), "n_slots"
+    )
+    known = known.withColumn("length", F.ceil(F.col("goal") / F.col("n_slots")))
+    by_part = Window.partitionBy("key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = sizes.groupBy("key", "part").agg(F.sum("size").alias("part_total"))
+    parts = totals.withColumn("part_start", F.coalesce(F.sum("part_total").over(by_part), F.lit(0))).join(known, "key")
+    turns = parts.where("goal > 0").withColumn("turn", F.explode(F.sequence(F.lit(0), F.floor((F.col("goal") - 1) / F.col("source_size")))))
+    turns = turns.withColumn("from", F.col("turn") * F.col("source_size") + F.col("part_start"))
+    turns = turns.withColumn("to", F.least(F.col("from") + F.col("part_total"), "goal")).where("from < to")
+    ranks = F.sequence(F.floor(F.col("from") / F.col("length")), F.floor((F.col("to") - 1) / F.col("length")))
+    used = turns.select("key", "part", "src", F.explode(ranks).alias("rank")).distinct().join(slots, ["src", "rank"])
+    used = used.groupBy("key", "part").agg(F.map_from_entries(F.collect_list(F.struct("rank", "slot"))).alias("slots"))
+    return parts.select("key", "part", "part_start", "source_size", "target", "goal", "length").join(used, ["key", "part"], "left")
+
+
+def _pieces() -> Column:
+    """The pieces of a row: one array for each time that the mix takes it."""
+    size, goal, length = F.col("size"), F.col("goal"), F.col("length")
+
+    def taken(turn: Column) -> Column:
+        first = turn * F.col("source_size") + F.col("before")
+        end = F.least(first + size, goal)
+        ranks = F.when(first < end, F.sequence(F.floor(first / length), F.floor((end - 1) / length)))
+
+        def piece(rank: Column) -> Column:
+            low, high = F.greatest(first, rank * length), F.least(end, (rank + 1) * length)
+            return F.struct(F.element_at("slots", rank).alias("slot"), (low - first).alias("start"), (high - low).alias("words"))
+
+        return F.transform(ranks, piece)
+
+    turns = F.transform(F.sequence(F.lit(0), F.floor((goal - 1) / F.col("source_size"))), taken)
+    return F.when((size > 0) & (goal > 0), F.filter(turns, lambda t: t.isNotNull()))
 
-    parts = max(1, (n_docs or 0) // ORDERED_ROWS)
-    place = F.xxhash64(F.lit(seed), "doc_id", "size")
-    shuffled = documents.where("size > 0").withColumn("place", place)
-    shuffled = shuffled.withColumn("part", F.floor((F.shiftright("place", 32) + 2**31) * parts / float(2**32)))
-    placed = _running(shuffled, ["place", "doc_id", "row"], "size").join(blocks, "src")
-    placed = placed.withColumn("goal", F.round("target").cast("long")).where("goal > 0")
-    length = F.ceil(F.col("goal") / F.col("n_slots"))
-    placed = placed.withColumn("length", length).withColumn(
-        "turn", F.explode(F.sequence(F.lit(0), F.floor((F.col("goal") - 1) / F.col("source_size"))))
+
+def schedule(docs: DataFrame, columns: list[str], block_words: int = BLOCK_WORDS, seed: int = SEED) -> tuple[DataFrame, int]:
+    """Where the mix takes each row of ``docs`` (doc_id, text, source), and the number of its slots.
+
+    There is one row for each of ``docs``: ``row`` (a struct of ``columns``), ``size``, ``source_size``,
+    ``target``, and ``turns``: for each time that the row is taken, its pieces with ``slot`` (the place in
+    the mix), ``start`` (the row's words before the piece) and ``words``. Null if the mix doesn't take it.
+
+    The rows move once, to the part of their source's shuffled order that they belong to.
+    """
+    measured = docs.select(
+        F.struct(*(docs[f"`{c}`"] for c in columns)).alias("row"),
+        count_words(docs["text"]).alias("size"),
+        docs["source"].alias("source"),
+        F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"]).alias("place"),
     )
-    placed = placed.withColumn("from", F.col("turn") * F.col("source_size") + F.col("before"))
-    placed = placed.withColumn("to", F.least(F.col("from") + F.col("size"), "goal")).where("from < to")
-    block = F.explode(F.sequence(F.floor(F.col("from") / F.col("length")), F.floor((F.col("to") - 1) / F.col("length"))))
-    pieces = placed.withColumn("rank", block)
-    low = F.greatest("from", F.col("rank") * F.col("length"))
-    high = F.least("to", (F.col("rank") + 1) * F.col("length"))
-    pieces = pieces.select("src", "rank", "row", (low - F.col("from")).alias("start"), (high - low).alias("words"))
-    return documents, pieces.join(slots, ["src", "rank"]).select("slot", "row", "start", "words")
+    sizes = stored(measured.select("source", "size", "place"), "mix-sizes")
+    sources = stored(source_targets(sizes), "mix-sources")
+    words, n_docs = sources.agg(F.sum("target"), F.sum("n_docs")).first()
+    count = int((words or 0) // block_words) + 1
+    slots = stored(_slots(sources, count), "mix-slots")
+
+    n_parts = max(1, (n_docs or 0) // ORDERED_ROWS)
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        part = F.floor((F.shiftright("place", 32) + 2**31) * n_parts / float(2**32))
+        return rows.withColumn("key", _source_key(F.col("source"))).withColumn("part", part)
+
+    parts = stored(_parts(dealt(sizes), sources, slots), "mix-parts")
+    earlier = Window.partitionBy("key", "part").orderBy("place", "size").rowsBetween(Window.unboundedPreceding, -1)
+    placed = dealt(measured).withColumn("within", F.coalesce(F.sum("size").over(earlier), F.lit(0))).join(parts, ["key", "part"])
+    placed = placed.withColumn("before", F.col("part_start") + F.col("within"))
+    return placed.select("row", "size", "source_size", "target", _pieces().alias("turns")), count
 
 
 def mix_report(docs: DataFrame) -> DataFrame:
@@ -142,23 +189,32 @@ def mix_report(docs: DataFrame) -> DataFrame:
 
     ``slots`` are the places in the schedule that take them, in order; null for none.
     """
-    documents, pieces = schedule(docs.select("doc_id", count_words(F.col("text")).alias("size"), "source"))
-    taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"), F.sort_array(F.collect_set("slot")).alias("slots"))
-    return documents.join(taken, "row", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "slots"
+    rows, _ = schedule(docs, ["doc_id"])
+    pieces = F.flatten("turns")
+    taken = F.aggregate(pieces, F.lit(0).cast("long"), lambda total, piece: total + piece["words"])
+    slots = F.array_sort(F.array_distinct(F.transform(pieces, lambda piece: piece["slot"])))
+    return rows.select(
+        "row.doc_id", "size", "source_size", "target", F.coalesce(taken, F.lit(0).cast("long")).alias("taken"),
+        F.when(F.size(pieces) > 0, slots).alias("slots"),
     )
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` as often as the mix takes them; the last time, the words it takes of them.
+    """The rows of ``docs`` as often as the mix takes them, in the order of the mix.
+
+    A row stands where the schedule places its first word. The last time a source comes round, its last
+    row holds only the words that the mix takes of it. Written files follow the order by their names.
 
     ``docs`` has columns ``doc_id``, ``text`` and ``source``, and any others.
     """
-    taken = stored(mix_report(docs).where("taken > 0").groupBy("doc_id", "size").agg(F.sum("taken").alias("taken"), F.count(F.lit(1)).alias("n_rows")), "mix-taken")
-    taken = taken.select(F.col("doc_id").alias("t_id"), F.col("size").alias("t_size"), (F.col("taken") / F.col("n_rows")).cast("long").alias("taken"))
-    rows = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"), count_words(F.col("text")).alias("size"))
-    rows = rows.join(taken, F.col("row.doc_id").eqNullSafe(F.col("t_id")) & (F.col("size") == F.col("t_size")))
-    rows = rows.withColumn("left", F.explode(F.sequence(F.col("taken"), F.lit(1), -F.col("size"))))
-    part = F.array_join(F.slice(F.split(F.btrim("row.text", F.lit(" \t\n\x0b\x0c\r")), "[\\x20\\x09-\\x0D]+"), 1, F.col("left").cast("int")), " ")
-    text = F.when(F.col("left") < F.col("size"), part).otherwise(F.col("row.text"))
+    rows, count = schedule(docs, docs.columns)
+    rows = rows.select("row", "size", F.explode("turns").alias("pieces"))
+    words = F.aggregate("pieces", F.lit(0).cast("long"), lambda total, piece: total + piece["words"])
+    rows = rows.select("row", "size", words.alias("words"), F.col("pieces")[0]["slot"].alias("slot"))
+    files = count // FILE_SLOTS + 1
+    # Sources too small for a slot of their own come after the last one.
+    file = F.least(F.floor(F.col("slot") / FILE_SLOTS), F.lit(files - 1)).cast("int")
+    rows = rows.repartitionById(files, file).sortWithinPartitions("slot")
+    begun = F.slice(F.split(F.btrim("row.text", F.lit(" \t\n\x0b\x0c\r")), "[\\x20\\x09-\\x0D]+"), 1, F.col("words").cast("int"))
+    text = F.when(F.col("words") < F.col("size"), F.array_join(begun, " ")).otherwise(F.col("row.text"))
     return rows.select(*(text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))

@@ -1,14 +1,14 @@
 """Quality rules whose cutoffs follow each language and source.
 
-Every text is measured once: words, characters in words, symbols, repeated lines and repeated
-five-word runs. A text fails outright when it is too short or repeats itself too much. For the
-others, mergeable quantile sketches (KLL) of three ratios are built per language and source, merged
+Every text is measured: words, characters in words, symbols, repeated lines, repeated five-word runs
+and words said twice in a row. A text fails outright when it is too short or repeats itself too much. For
+the others, mergeable quantile sketches (KLL) of four ratios are built per language and source, merged
 into one sketch per language, and turned into a range of usual values for each group. A text whose
 ratios fall outside the range of its own group and outside that of its language is rejected.
 
 A range reaches several times the distance between the quartiles beyond them, so a source without
-outliers loses nothing, however unusual it is as a whole. Groups with few texts lean on their
-language alone.
+outliers loses nothing, however unusual it is as a whole. The fewer texts a group has, the more it leans
+on its language.
 
 Null and empty texts have no words and fail; null languages and sources form groups of their own.
 Repeated rows are judged each on its own. Columns of the input may have any name.
@@ -32,14 +32,14 @@ RUN_WORDS = 5
 SYMBOLS = "[#*$%&|<>]"
 
 #: Ratios that get a usual range, and the least width a range has on either side of the median.
-RATIOS = {"word_length": 2.0, "symbol_share": 0.02, "dup_line_share": 0.5}
+RATIOS = {"word_length": 2.0, "symbol_share": 0.02, "dup_line_share": 0.5, "echo_share": 0.1}
 #: How many quartile distances beyond the quartiles a value may lie.
 REACH = 6.0
-#: Groups with fewer texts are judged by their language only.
-MIN_GROUP = 100
+#: A group with so many texts widens its language's range half as far as its own texts ask for.
+HALF_TRUST = 100
 
 MEASURES = pa.struct(
-    [(n, pa.int64()) for n in ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")]
+    [(n, pa.int64()) for n in ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_echo_words")]
 )
 _MEASURES_DDL = ", ".join(f"{f.name}: bigint" for f in MEASURES)
 
@@ -84,13 +84,17 @@ def measure_texts(texts: pa.Array) -> pa.Array:
     texts = pc.fill_null(texts, "")
     words, offsets = split_words(texts)
     n_lines, n_dup = _lines(texts)
+    hashes, text = hash_words(words), owners(offsets)
+    echo = np.zeros(len(hashes), bool)
+    echo[1:] = (hashes[1:] == hashes[:-1]) & (text[1:] == text[:-1])
     columns = [
         np.diff(offsets),
         _per_text(pc.utf8_length(words).to_numpy(), offsets),
         pc.count_substring_regex(texts, SYMBOLS).to_numpy(),
         n_lines,
         n_dup,
-        _repeated_words(hash_words(words), offsets, RUN_WORDS),
+        _repeated_words(hashes, offsets, RUN_WORDS),
+        _per_text(echo, offsets),
     ]
     return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], fields=list(MEASURES))
 
@@ -117,6 +121,7 @@ def _ratios(m: Column) -> dict[str, Column]:
         "word_length": share(m.word_chars, m.n_words),
         "symbol_share": share(m.n_symbols, m.word_chars),
         "dup_line_share": share(m.n_dup_lines, m.n_lines),
+        "echo_share": share(m.n_echo_words, m.n_words),
     }
 
 
@@ -124,7 +129,7 @@ def usual_ranges(measured: DataFrame) -> DataFrame:
     """Per language and source, the range of usual values of each ratio.
 
     ``measured`` has columns ``lang``, ``source`` and ``m``. The result has one row for each pair of
-    them, with ``<ratio>_low`` and ``<ratio>_high``: the wider of the group's and the language's range.
+    them, with ``<ratio>_low`` and ``<ratio>_high``: the language's range, widened towards the group's.
     """
     passed = measured.where(~base_failed(F.col("m"))).select("lang", "source", *(c.alias(n) for n, c in _ratios(F.col("m")).items()))
     groups = passed.groupBy("lang", "source").agg(
@@ -146,13 +151,13 @@ def usual_ranges(measured: DataFrame) -> DataFrame:
 
     own = groups.select("lang", "source", "n", *fences("own_"))
     shared = languages.select(F.col("lang").alias("of_lang"), *fences("all_"))
-    few = F.col("n") < MIN_GROUP
+    trust = F.col("n") / (F.col("n") + HALF_TRUST)
     both = []
     for name in RATIOS:
-        low, high = f"{name}_low", f"{name}_high"
+        own_low, own_high, low, high = (F.col(f"{of}{name}_{end}") for of in ("own_", "all_") for end in ("low", "high"))
         both += [
-            F.when(few, F.col(f"all_{low}")).otherwise(F.least(f"own_{low}", f"all_{low}")).alias(low),
-            F.when(few, F.col(f"all_{high}")).otherwise(F.greatest(f"own_{high}", f"all_{high}")).alias(high),
+            (low - trust * F.greatest(low - own_low, F.lit(0.0))).alias(f"{name}_low"),
+            (high + trust * F.greatest(own_high - high, F.lit(0.0))).alias(f"{name}_high"),
         ]
     return own.join(shared, F.col("lang").eqNullSafe(F.col("of_lang"))).select("lang", "source", *both)
 
