@@ -21,10 +21,12 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that pass the quality rules of their language and source. Null and empty texts go."""
     return quality_rules.keep_good(docs)
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents; a line that three or more of them share stays in the one with the largest id."""
     return _with_length(line_dedup.without_repeated_lines(docs))
 
 
@@ -34,11 +36,13 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents as often as the mix takes them, in its order. A null source is a source of its own."""
     return _with_length(mixing.mixed_documents(docs))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packing.pack_documents(docs)
+    """One row per piece of a training sequence, with its text. Every word of ``docs`` is in one piece."""
+    return packing.packed_texts(docs)
 
 
 STAGES = [

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lumenset.llm.words import count_words
+from lumenset.llm.words import count_words, first_words
 from lumenset.session import stored
 
 WEIGHTS = (3, 1, 2)
@@ -215,6 +215,6 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     # Sources too small for a slot of their own come after the last one.
     file = F.least(F.floor(F.col("slot") / FILE_SLOTS), F.lit(files - 1)).cast("int")
     rows = rows.repartitionById(files, file).sortWithinPartitions("slot")
-    begun = F.slice(F.split(F.btrim("row.text", F.lit(" \t\n\x0b\x0c\r")), "[\\x20\\x09-\\x0D]+"), 1, F.col("words").cast("int"))
-    text = F.when(F.col("words") < F.col("size"), F.array_join(begun, " ")).otherwise(F.col("row.text"))
+    begun = first_words(F.col("row.text"), F.col("words"))
+    text = F.when(F.col("words") < F.col("size"), begun).otherwise(F.col("row.text"))
     return rows.select(*(text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))

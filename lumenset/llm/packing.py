@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumenset.llm.words import count_words
+from lumenset.llm.words import count_words, first_words
 from lumenset.session import ship_package, stored
 
 LENGTHS = (512, 1024, 2048, 4096, 8192)
@@ -96,3 +96,16 @@ def pack(docs: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Training sequences for all words of ``docs`` (doc_id, text)."""
     return pack(docs.select("doc_id", count_words(F.col("text")).alias("size")))
+
+
+def packed_texts(docs: DataFrame) -> DataFrame:
+    """`pack_documents` with each piece's ``text``: whole documents as they are, parts with single spaces.
+
+    ``docs`` has columns ``doc_id`` and ``text``. Rows that repeat an id are told apart.
+    """
+    rows = docs.select("doc_id", "text", count_words(F.col("text")).alias("size")).where("size > 0")
+    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "pack-texts")
+    placed = stored(pack(rows.select(F.col("row").alias("doc_id"), "size")).withColumnRenamed("doc_id", "row"), "pack-places")
+    part = first_words(F.col("text"), F.col("words"), F.col("start"))
+    text = F.when(F.col("words") < F.col("size"), part).otherwise(F.col("text"))
+    return placed.join(rows, "row").select("sequence_id", "capacity", "place", "doc_id", "start", "words", text.alias("text"))
