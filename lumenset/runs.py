@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenset.operators import catalog as cat
+from lumenset.operators import changes
 from lumenset.operators import curation as cur
 from lumenset.operators import duplicates as dup
 from lumenset.operators import hub
@@ -582,6 +583,11 @@ def class_name_variants(spark: SparkSession, root: str) -> DataFrame:
     return review.class_name_variants(read_table(spark, root, "store_labels"))
 
 
+def publish_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What each publication of every dataset changed, from the table of all publications."""
+    return changes.publish_changes(spark.read.parquet(table_path(root, "publications")))
+
+
 def snapshot_store_tables(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     return pub.snapshot_store_tables(spark, root, out_dir or new_output_dir(spark, "snapshot"))
 

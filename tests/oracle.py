@@ -19,6 +19,7 @@ TABLE_NAMES = (
     "hub_samples",
     "hub_features",
     "hub_catalog",
+    "publications",
 )
 
 
