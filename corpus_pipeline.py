@@ -36,7 +36,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them, in its order. A null source is a source of its own."""
+    """Documents as often as the mix takes them, in no set order. A null source is a source of its own."""
     return _with_length(mixing.mixed_documents(docs))
 
 

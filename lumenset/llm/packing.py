@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumenset.llm.words import count_words, first_words
+from lumenset.llm.words import count_words, text_words
 from lumenset.session import ship_package, stored
 
 LENGTHS = (512, 1024, 2048, 4096, 8192)
@@ -103,9 +103,15 @@ def packed_texts(docs: DataFrame) -> DataFrame:
 
     ``docs`` has columns ``doc_id`` and ``text``. Rows that repeat an id are told apart.
     """
+    longest = max(LENGTHS)
     rows = docs.select("doc_id", "text", count_words(F.col("text")).alias("size")).where("size > 0")
-    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "pack-texts")
-    placed = stored(pack(rows.select(F.col("row").alias("doc_id"), "size")).withColumnRenamed("doc_id", "row"), "pack-places")
-    part = first_words(F.col("text"), F.col("words"), F.col("start"))
-    text = F.when(F.col("words") < F.col("size"), part).otherwise(F.col("text"))
-    return placed.join(rows, "row").select("sequence_id", "capacity", "place", "doc_id", "start", "words", text.alias("text"))
+    starts = F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(longest).cast("long"))
+    # The words are an argument of the inner function, so a long text is split once, not for each piece.
+    cut = F.transform(F.array(text_words(F.col("text"))), lambda words: F.transform(starts, lambda s: F.array_join(F.slice(words, s.cast("int") + 1, longest), " ")))
+    parts = F.when(F.col("size") <= longest, F.array("text")).otherwise(cut[0])
+    pieces = rows.select("doc_id", "size", F.posexplode(parts).alias("number", "text"))
+    pieces = pieces.select("doc_id", "text", (F.col("number").cast("long") * longest).alias("start"), "size")
+    pieces = stored(pieces.withColumn("row", F.monotonically_increasing_id()), "pack-texts")
+    sizes = pieces.select(F.col("row").alias("doc_id"), F.least(F.col("size") - F.col("start"), F.lit(longest)).alias("size"))
+    placed = pack(sizes).select("sequence_id", "capacity", "place", F.col("doc_id").alias("row"), "words")
+    return placed.join(pieces, "row").select("sequence_id", "capacity", "place", "doc_id", "start", "words", "text")

@@ -55,11 +55,9 @@ def count_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
-def first_words(text: Column, count: Column, start: Column | int = 0) -> Column:
-    """``count`` words of a text column from number ``start`` on, joined by spaces, without leaving the JVM."""
-    words = F.split(F.btrim(text, F.lit(" \t\n\x0b\x0c\r")), "[\\x20\\x09-\\x0D]+")
-    first = (start if isinstance(start, Column) else F.lit(start)) + 1
-    return F.array_join(F.slice(words, first.cast("int"), count.cast("int")), " ")
+def text_words(text: Column) -> Column:
+    """The words of a text column as an array, without leaving the JVM. The text must hold a word."""
+    return F.split(F.btrim(text, F.lit(" \t\n\x0b\x0c\r")), "[\\x20\\x09-\\x0D]+")
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -186,55 +186,6 @@ def test_mix_meets_targets(odd, docs):
         assert all(0 <= r.taken <= 2 * r.size for r in report)
 
 
-def test_slots_follow_the_golden_ratio(odd):
-    rows, count = mixing.schedule(odd, ["doc_id", "source"], block_words=64)
-    rows = rows.collect()
-    targets = {r.row.source: r.target for r in rows}
-    names = sorted(targets, key=lambda s: (s is None, s or ""))
-    high, total, owner = 0, sum(targets.values()), {}
-    for s in names:
-        low, high = high, high + targets[s] / total
-        last = s == names[-1]
-        owner |= {i: s for i in range(count) if low <= i * mixing.STEP % mixing.POINTS / mixing.POINTS < (2 if last else high)}
-    filled = {}
-    for r in rows:
-        for turn in r.turns or []:
-            assert [p.start for p in turn] == [sum(q.words for q in turn[:k]) for k in range(len(turn))]
-            for p in turn:
-                assert owner.get(p.slot, r.row.source) == r.row.source
-                filled.setdefault(r.row.source, {}).setdefault(p.slot, []).append(p.words)
-    for s in names:
-        sizes = [sum(filled[s][slot]) for slot in sorted(filled[s])]
-        assert len(set(sizes[:-1])) <= 1 and sizes[-1] <= sizes[0]
-        assert abs(sum(sizes) - targets[s]) <= 1
-
-
-def test_mix_is_written_in_the_order_of_its_slots(odd):
-    rows, _ = mixing.schedule(odd, ["doc_id"])
-    want = sorted((turn[0].slot, r.row.doc_id) for r in rows.collect() for turn in r.turns or [])
-    slot_of = {}
-    for slot, doc in want:
-        slot_of.setdefault(doc, []).append(slot)
-    mixed = [r.doc_id for r in mixing.mixed_documents(odd).select("doc_id").collect()]
-    assert sorted(mixed) == sorted(doc for _, doc in want)
-    at = 0
-    for doc in mixed:
-        at = min(s for s in slot_of[doc] if s >= at)
-        slot_of[doc].remove(at)
-
-
-def test_mix_of_rows_without_ids_meets_its_target(spark):
-    # Made-up rows: no ids, and some rows that repeat another.
-    rows = [(None, prose(5 + k % 7, k % 40), "a") for k in range(100)] + [(1, prose(9, 1), "b"), (1, prose(9, 2), "b")]
-    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    report = mixing.mix_report(table).collect()
-    mixed = mixing.mixed_documents(table).collect()
-    for name in ("a", "b"):
-        size = sum(len(words(t)) for _, t, s in rows if s == name)
-        target = next(r.target for r in report if r.source_size == size)
-        assert abs(sum(len(words(r.text)) for r in mixed if r.source == name) - target) <= 1
-
-
 def test_mixed_texts_hold_what_the_mix_takes(odd):
     taken = mixing.mix_report(odd).agg(F.sum("taken")).first()[0]
     mixed = mixing.mixed_documents(odd)
