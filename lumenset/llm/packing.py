@@ -71,13 +71,16 @@ def pack(docs: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
     """Sequences for ``docs`` (doc_id, size): one row per piece.
 
     ``capacity`` is the length of the sequence, ``place`` the number of words in it before the piece,
-    and ``start`` the number of the document's words before the piece.
+    and ``start`` the number of the document's words before the piece. Other columns of ``docs`` go
+    along; they must not be null.
     """
     ship_package(docs.sparkSession)
     longest = max(lengths)
+    others = [field for field in docs.schema if field.name not in ("doc_id", "size")]
+    names = [field.name for field in others]
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(longest).cast("long")))
-    pieces = docs.where("size > 0").select("doc_id", "size", starts.alias("start"))
-    pieces = pieces.select("doc_id", "start", F.least(F.col("size") - F.col("start"), F.lit(longest)).cast("int").alias("words"))
+    pieces = docs.where("size > 0").select("doc_id", "size", *names, starts.alias("start"))
+    pieces = pieces.select("doc_id", "start", *names, F.least(F.col("size") - F.col("start"), F.lit(longest)).cast("int").alias("words"))
     pieces = stored(pieces.withColumn("row", F.monotonically_increasing_id()), "pack-pieces")
     groups = pieces.count() // GROUP_PIECES + 1
     group = F.pmod(F.xxhash64("doc_id", "start", "row"), F.lit(groups))
@@ -88,9 +91,10 @@ def pack(docs: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
         rows["capacity"] = capacity[sequence]
         rows["sequence_id"] = rows["group"] * 2**32 + sequence
         rows["place"] = rows.groupby("sequence_id")["words"].cumsum() - rows["words"]
-        return rows[["sequence_id", "capacity", "place", "doc_id", "start", "words"]].astype({"doc_id": "Int64"})
+        return rows[["sequence_id", "capacity", "place", "doc_id", "start", "words", *names]].astype({"doc_id": "Int64"})
 
-    return pieces.withColumn("group", group).groupBy("group").applyInPandas(pack_group, PACKED)
+    schema = ", ".join([PACKED, *(f"{field.name} {field.dataType.simpleString()}" for field in others)])
+    return pieces.withColumn("group", group).groupBy("group").applyInPandas(pack_group, schema)
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
@@ -101,17 +105,21 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 def packed_texts(docs: DataFrame) -> DataFrame:
     """`pack_documents` with each piece's ``text``: whole documents as they are, parts with single spaces.
 
-    ``docs`` has columns ``doc_id`` and ``text``. Rows that repeat an id are told apart.
+    ``docs`` has columns ``doc_id`` and ``text``. Rows that repeat an id are told apart. Sequences are
+    made from sizes alone; then each text is moved once, to all places of its pieces, however often the
+    document is repeated.
     """
     longest = max(LENGTHS)
-    rows = docs.select("doc_id", "text", count_words(F.col("text")).alias("size")).where("size > 0")
+    # Two hashes of id and text name the text. Rows with equal names have the same pieces.
+    names = {"name": F.xxhash64("doc_id", "text"), "other_name": F.xxhash64(F.lit(1), "doc_id", "text")}
+    rows = docs.select("doc_id", "text", count_words(F.col("text")).alias("size")).where("size > 0").withColumns(names)
+    placed = pack(rows.select(F.monotonically_increasing_id().alias("doc_id"), "size", *names)).drop("doc_id")
+
     starts = F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(longest).cast("long"))
     # The words are an argument of the inner function, so a long text is split once, not for each piece.
     cut = F.transform(F.array(text_words(F.col("text"))), lambda words: F.transform(starts, lambda s: F.array_join(F.slice(words, s.cast("int") + 1, longest), " ")))
     parts = F.when(F.col("size") <= longest, F.array("text")).otherwise(cut[0])
-    pieces = rows.select("doc_id", "size", F.posexplode(parts).alias("number", "text"))
-    pieces = pieces.select("doc_id", "text", (F.col("number").cast("long") * longest).alias("start"), "size")
-    pieces = stored(pieces.withColumn("row", F.monotonically_increasing_id()), "pack-texts")
-    sizes = pieces.select(F.col("row").alias("doc_id"), F.least(F.col("size") - F.col("start"), F.lit(longest)).alias("size"))
-    placed = pack(sizes).select("sequence_id", "capacity", "place", F.col("doc_id").alias("row"), "words")
-    return placed.join(pieces, "row").select("sequence_id", "capacity", "place", "doc_id", "start", "words", "text")
+    pieces = rows.select("doc_id", *names, F.posexplode(parts).alias("number", "text"))
+    pieces = pieces.withColumn("start", F.col("number").cast("long") * longest).drop("number")
+    key = [*names, "start"]
+    return placed.join(pieces.dropDuplicates(key), key).select("sequence_id", "capacity", "place", "doc_id", "start", "words", "text")

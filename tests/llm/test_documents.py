@@ -9,6 +9,7 @@ from oracle import assert_same, duck
 from pyspark.sql import functions as F
 
 from lumenset.llm import language_id, line_dedup, mixing, near_dedup, packing, passages, pseudonyms, quality_rules
+from lumenset.session import shared_dir
 
 DDL = "doc_id long, text string, lang string, source string, n_chars long, row string"
 ODD = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
@@ -208,6 +209,37 @@ def test_packing_places_every_word_once(docs):
         assert end <= capacity == min(n for n in packing.LENGTHS if n >= end)
 
 
+def test_packed_texts_of_repeated_rows(docs):
+    # Made-up rows: all of them three times, and an id that has two texts.
+    again = docs.unionByName(docs).unionByName(docs).unionByName(docs.where("doc_id = 4").withColumn("text", F.lit("another text")))
+    rows = packing.packed_texts(again).collect()
+    assert all(len(words(r.text)) == r.words for r in rows)
+    parts = {}
+    for r in rows:
+        parts.setdefault((r.doc_id, r.start), []).append(r.text)
+    for doc in {(r.doc_id, r.text) for r in again.collect() if words(r.text)}:
+        spelled = words(doc[1])
+        for start in range(0, len(spelled), max(packing.LENGTHS)):
+            piece = spelled[start : start + max(packing.LENGTHS)]
+            assert sum(words(t) == piece for t in parts[doc[0], start]) == (1 if doc[1] == "another text" else 3)
+    places = {(r.sequence_id, r.place) for r in rows}
+    assert len(places) == len(rows) == sum(map(len, parts.values()))
+
+
+def test_texts_are_packed_without_a_copy_of_them(spark, tmp_path):
+    # Made-up texts of words that differ, so files can't shrink; each row is there twice.
+    rows = [(k, " ".join(digest(f"{k} {j}") for j in range(60))) for k in range(400)]
+    spark.createDataFrame([row for row in rows for _ in range(2)], "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+    kept = {*stored_files(spark)}
+    assert packing.packed_texts(spark.read.parquet(f"{tmp_path}/docs")).count() == 800
+    assert sum(os.path.getsize(path) for path in {*stored_files(spark)} - kept) < 0.1 * sum(len(t) for _, t in rows)
+
+
+def stored_files(spark):
+    for folder, _, files in os.walk(shared_dir(spark).removeprefix("file:")):
+        yield from (os.path.join(folder, name) for name in files)
+
+
 def test_pseudonyms_keep_formats_and_turn_back():
     # All personal data here is made up for the test.
     text = (
