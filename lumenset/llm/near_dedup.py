@@ -9,10 +9,12 @@ Two documents are linked when their sets share at least 85 % of their union (or
    retained values only as two linked sets can't both lack. Texts that merely share a common passage
    are told apart before any of them is compared.
 3. Within a list, sketches of the union of two sets estimate how alike they are. Sets that fit into
-   the sketch whole are compared exactly at once, and of their links only a spanning tree is kept.
-   Long lists are split into blocks, so no task holds one whole and no pairs are written out.
-4. Pairs with a longer set are confirmed on the full sets, made anew from the texts. Of pairs that are
-   almost sure to be linked, a tree is enough to connect a group, so copies don't add up to all pairs.
+   the sketch whole are compared exactly at once. Of all pairs that may be linked, a list gives only a
+   tree for each connected group, made of its surest pairs. Long lists are split into blocks, so no
+   task holds one whole and no pairs are written out.
+4. Pairs with a longer set are confirmed on the full sets, made anew from the texts. Where a pair of a
+   tree turns out not to be linked, the tree may hide others: there, the remaining pairs between
+   different groups are confirmed too, each in one list. Copies so don't add up to all pairs.
 
 Texts are never shuffled: tasks read them in place, and a filter tells which ones are needed.
 
@@ -121,31 +123,10 @@ def sketch_documents(docs: DataFrame, run: int = RUN_WORDS) -> DataFrame:
     )
 
 
-def _tree(linked: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Links that connect the same rows as the matrix ``linked`` does, as a row and its followers."""
-    unseen = linked.any(axis=1)
-    while unseen.any():
-        queue = [int(np.argmax(unseen))]
-        unseen[queue[0]] = False
-        while queue:
-            row = queue.pop()
-            near = np.flatnonzero(linked[row] & unseen)
-            if len(near):
-                unseen[near] = False
-                queue.extend(near.tolist())
-                yield row, near
-
-
-def compare_block(sizes: np.ndarray, sketches: list[np.ndarray], apart: np.ndarray | None, percent: int, trees: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Links among sets, pairs that are almost sure to be linked, and unclear pairs, as arrays of index pairs.
-
-    ``apart``: if given, only rows that differ in it are compared. Of links and almost sure pairs, only
-    a tree for each connected group is given, and no unclear pairs within a group. Without ``trees``,
-    almost sure pairs count as unclear.
-    """
-    n = len(sizes)
-    kept = np.array([len(s) for s in sketches])
-    values, row = np.concatenate(sketches), np.repeat(np.arange(n), kept)
+def _shared(rows: list[np.ndarray]) -> np.ndarray:
+    """How many values each two rows have in common. No row repeats a value."""
+    n = len(rows)
+    values, row = np.concatenate(rows), np.repeat(np.arange(n), [len(r) for r in rows])
     order = np.argsort(values, kind="stable")
     values, row = values[order], row[order]
     start = np.ones(len(values), bool)
@@ -159,7 +140,13 @@ def compare_block(sizes: np.ndarray, sketches: list[np.ndarray], apart: np.ndarr
         holds = np.zeros((n, SLAB), np.float32)
         holds[row[part], column[part] - low] = 1
         shared += holds @ holds.T
-    whole = kept == sizes
+    return shared
+
+
+def likeness(sizes: np.ndarray, sketches: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each two sets 2 if they are linked, the estimated share of their union if they may be, else 0."""
+    shared = _shared(sketches)
+    whole = np.array([len(s) for s in sketches]) == sizes
     both_whole = whole[:, None] & whole[None, :]
     linked = both_whole & (100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared))
     # Sketches cover the union of two sets up to where the first of them ends.
@@ -167,41 +154,65 @@ def compare_block(sizes: np.ndarray, sketches: list[np.ndarray], apart: np.ndarr
     below = np.array([np.searchsorted(s, top, side="right") for s in sketches], np.float32)
     own = np.diag(below)
     union = np.where(top[:, None] <= top[None, :], own[:, None] + below.T, below + own[None, :]) - shared
-    likely, slack = union * (percent / 100), SLACK * np.sqrt(union * (percent / 100) * (1 - percent / 100))
+    expected, slack = union * (percent / 100), SLACK * np.sqrt(union * (percent / 100) * (1 - percent / 100))
     fits = ~both_whole & (shared > 0) & (100 * np.minimum.outer(sizes, sizes) >= percent * np.maximum.outer(sizes, sizes))
-    other = fits & (shared >= likely - slack)
-    near = linked | (fits & (shared >= likely + slack)) if trees else linked.copy()
-    for matrix in (near, other):
-        np.fill_diagonal(matrix, False)
-        if apart is not None:
-            matrix &= apart[:, None] != apart[None, :]
-    edges = [np.column_stack((np.full(len(found), row), found)) for row, found in _tree(near)]
-    edges = np.concatenate([np.zeros((0, 2), np.int64), *edges])
-    group = _groups(n, edges)
-    unclear = np.argwhere(np.triu(other & (group[:, None] != group[None, :])))
-    sure = linked[edges[:, 0], edges[:, 1]]
-    return edges[sure], edges[~sure], unclear
-
-
-def _groups(n: int, edges: np.ndarray) -> np.ndarray:
-    """A number for each of ``n`` rows, equal for rows that a tree of edges connects; edges come from the root on."""
-    group = np.arange(n)
-    for one, two in edges.tolist():
-        group[two] = group[one]
-    return group
-
-
-def _compare_lists(percent: int, trees: bool = True):
-    """Compares the sets of each list block; its rows come one after the other."""
-
-    def compare(rows: pa.Table) -> pa.RecordBatch:
-        ids, sizes = rows.column("doc_id").to_numpy(), rows.column("n_shingles").to_numpy()
-        sketches = [np.frombuffer(s, np.uint64) for s in rows.column("sketch").to_pylist()]
-        apart = rows.column("block").to_numpy() if rows.column("one")[0].as_py() != rows.column("two")[0].as_py() else None
-        found = compare_block(sizes, sketches, apart, percent, trees)
-        pairs = ids[np.concatenate(found)]
-        kind = np.repeat(["sure", "likely", "unclear"], [len(f) for f in found])
-        return pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=1)), pa.array(pairs.max(axis=1)), pa.array(kind)], names=["a", "b", "kind"])
+    like = np.where(linked, 2, np.where(fits & (shared >= expected - slack), shared / union, 0)).astype(np.float32)
+    np.fill_diagonal(like, 0)
+    return like
+
+
+def surest_trees(like: np.ndarray) -> np.ndarray:
+    """The pairs of greatest likeness that connect all rows which pairs above 0 connect, each with the root of its tree."""
+    unseen, best, source = like.any(axis=1), np.zeros(len(like), np.float32), np.zeros(len(like), np.int64)
+    root, pairs = 0, []
+    while unseen.any():
+        row = int(np.argmax(np.where(unseen, best, -1)))
+        if best[row] > 0:
+            pairs.append((source[row], row, root))
+        else:
+            root = row
+        unseen[row] = False
+        nearer = unseen & (like[row] > best)
+        best[nearer], source[nearer] = like[row, nearer], row
+    return np.array(pairs, np.int64).reshape(-1, 3)
+
+
+def _block_likeness(rows: pa.Table, percent: int) -> np.ndarray:
+    """`likeness` of the sets of a list block; of two blocks, only between one and the other."""
+    like = likeness(rows.column("n_shingles").to_numpy(), [np.frombuffer(s, np.uint64) for s in rows.column("sketch").to_pylist()], percent)
+    if rows.column("one")[0].as_py() != rows.column("two")[0].as_py():
+        block = rows.column("block").to_numpy()
+        like[block[:, None] == block[None, :]] = 0
+    return like
+
+
+def _pairs(ids: np.ndarray, found: np.ndarray) -> dict[str, np.ndarray]:
+    pairs = ids[found]
+    return {"a": pairs.min(axis=1), "b": pairs.max(axis=1)}
+
+
+def _tree_pairs(rows: pa.Table, percent: int) -> pa.RecordBatch:
+    """Pairs that connect all sets of the block that may be linked."""
+    ids, like = rows.column("doc_id").to_numpy(), _block_likeness(rows, percent)
+    found = surest_trees(like)
+    sure = like[found[:, 0], found[:, 1]] == 2
+    value = np.full(len(found), rows.column("value")[0].as_py(), np.int64)
+    return pa.RecordBatch.from_pydict(_pairs(ids, found[:, :2]) | {"sure": sure, "value": value, "root": ids[found[:, 2]]})
+
+
+def _pairs_between_groups(rows: pa.Table, percent: int) -> pa.RecordBatch:
+    """Pairs of different groups that may be linked, in the first list that has both."""
+    like, group = _block_likeness(rows, percent), rows.column("group_id").to_numpy()
+    value = rows.column("value")[0].as_py()
+    earlier = [np.array([v for v in values if v < value], np.int64) for values in rows.column("own_lists").to_pylist()]
+    open_pairs = (like > 0) & (group[:, None] != group[None, :])
+    if open_pairs.any():
+        open_pairs &= _shared(earlier) == 0
+    return pa.RecordBatch.from_pydict(_pairs(rows.column("doc_id").to_numpy(), np.argwhere(np.triu(open_pairs))))
+
+
+def _by_list(compare, percent: int):
+    """``compare`` for the sets of each list block; its rows come one after the other."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -217,11 +228,11 @@ def _compare_lists(percent: int, trees: bool = True):
                 held.append(batch.slice(at, cut - at))
                 table = pa.Table.from_batches([x for x in held if x.num_rows])
                 if table.num_rows > 1:
-                    yield compare(table)
+                    yield compare(table, percent)
                 held, at = [], cut
             held.append(batch.slice(at))
         if held and (table := pa.Table.from_batches(held)).num_rows > 1:
-            yield compare(table)
+            yield compare(table, percent)
 
     return run
 
@@ -273,7 +284,10 @@ def _only_some(docs: DataFrame, ids: DataFrame, work, schema: str) -> DataFrame:
 
 
 def _list_entries(docs: DataFrame, lists: DataFrame, run: int) -> DataFrame:
-    """The inverted lists with their sets: ``value``, blocks ``one`` and ``two``, own ``block``, and the set's id, size and sketch."""
+    """The inverted lists with their sets: ``value``, blocks ``one`` and ``two``, own ``block``, and the set's id, size and sketch.
+
+    Other columns of ``lists`` go along. The rows of two blocks are in one partition, one after the other.
+    """
 
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -282,9 +296,10 @@ def _list_entries(docs: DataFrame, lists: DataFrame, run: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(offsets), pa.int64()), kept], names=["doc_id", "n_shingles", "sketch"])
 
     made = _only_some(docs, lists, sketches, "doc_id long, n_shingles long, sketch binary")
-    rows = made.join(lists, "doc_id").select("doc_id", "n_shingles", "sketch", F.inline("lists"))
+    rows = made.join(lists, "doc_id").select(*made.columns, *(c for c in lists.columns if c not in ("doc_id", "lists")), F.inline("lists"))
     paired = rows.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
-    return paired.withColumns({"one": F.least("block", "with"), "two": F.greatest("block", "with")}).drop("with")
+    paired = paired.withColumns({"one": F.least("block", "with"), "two": F.greatest("block", "with")}).drop("with")
+    return paired.repartition("value", "one", "two").sortWithinPartitions("value", "one", "two")
 
 
 def _full_sets(docs: DataFrame, ids: DataFrame, run: int) -> DataFrame:
@@ -315,17 +330,30 @@ def _confirm(docs: DataFrame, pairs: DataFrame, percent: int, run: int) -> DataF
     return both.where(F.arrow_udf(linked, "boolean")("full_a", "full_b")).select("a", "b")
 
 
-def _links(docs: DataFrame, entries: DataFrame, percent: int, run: int) -> DataFrame:
-    """Links (a, b) that connect all sets linked in some list."""
-    schema = "a long, b long, kind string"
-    pairs = stored(entries.mapInArrow(_compare_lists(percent), schema).distinct(), "similar-pairs")
-    checked = stored(_confirm(docs, pairs.where("kind != 'sure'").select("a", "b").distinct(), percent, run), "confirmed-pairs")
-    links = pairs.where("kind = 'sure'").select("a", "b").unionByName(checked)
-    if not pairs.where("kind = 'likely'").join(checked, ["a", "b"], "left_anti").isEmpty():
-        # An almost sure pair was not linked after all, so its tree may hide others: all pairs are checked.
-        every = stored(entries.mapInArrow(_compare_lists(percent, trees=False), schema).select("a", "b").distinct(), "all-similar-pairs")
-        links = links.unionByName(_confirm(docs, every, percent, run))
-    return links
+def _linked_groups(docs: DataFrame, lists: DataFrame, percent: int, run: int) -> DataFrame:
+    """The ``component`` of each ``node``, a document whose set is linked with another's."""
+    schema = "a long, b long, sure boolean, value long, root long"
+    trees = stored(_list_entries(docs, lists, run).mapInArrow(_by_list(_tree_pairs, percent), schema), "similar-pairs")
+    unsure = trees.where("not sure").select("a", "b").distinct()
+    checked = stored(_confirm(docs, unsure, percent, run), "confirmed-pairs")
+    links = trees.where("sure").select("a", "b").unionByName(checked).distinct()
+    broken = trees.join(unsure.join(checked, ["a", "b"], "left_anti"), ["a", "b"]).select("value", "root").distinct()
+    hiding = trees.join(broken, ["value", "root"]).select(F.explode(F.array("a", "b")).alias("doc_id"), "value").distinct()
+    hiding = stored(hiding, "lists-with-broken-trees")
+    groups = stored(connected_components(links), "linked-groups")
+    if hiding.isEmpty():
+        return groups
+    again = lists.select("doc_id", F.inline("lists")).join(hiding, ["doc_id", "value"])
+    again = again.groupBy("doc_id").agg(F.collect_list(F.struct("value", "blocks", "block")).alias("lists"), F.collect_set("value").alias("own_lists"))
+    again = again.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    again = stored(again.withColumn("group_id", F.coalesce("component", "doc_id")).drop("component"), "lists-compared-again")
+    rest = _list_entries(docs, again, run).mapInArrow(_by_list(_pairs_between_groups, percent), "a long, b long")
+    rest = stored(rest.distinct(), "pairs-between-groups")
+    more = stored(_confirm(docs, rest, percent, run), "links-between-groups")
+    if more.isEmpty():
+        return groups
+    joined = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more)
+    return stored(connected_components(joined), "near-groups")
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT, run: int = RUN_WORDS) -> DataFrame:
@@ -343,9 +371,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT, run:
     lists = stored(_lists_of_sets(documents.join(firsts, "doc_id", "left_semi"), percent), "lists-of-sets")
     repeated = stored(documents.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id"), "repeated-ids")
     docs = _once(docs, repeated)
-    rows = _list_entries(docs, lists, run).repartition("value", "one", "two").sortWithinPartitions("value", "one", "two")
-    links = _links(docs, rows, percent, run)
-    groups = stored(connected_components(links), "near-groups").withColumnsRenamed({"node": "first_id", "component": "group_id"})
+    groups = _linked_groups(docs, lists, percent, run).withColumnsRenamed({"node": "first_id", "component": "group_id"})
     named = sets.join(groups, "first_id", "left").select(*(F.col(k).alias(f"s_{k}") for k in key), F.coalesce("group_id", "first_id").alias("group_id"))
     same = [F.col(k) == F.col(f"s_{k}") for k in key]
     component: Column = F.coalesce("group_id", "doc_id")

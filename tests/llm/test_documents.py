@@ -115,6 +115,17 @@ def test_many_long_near_copies_give_few_pairs(spark):
     assert collected(near_dedup.near_duplicate_groups(table)) == brute_groups(texts | far)
 
 
+def test_near_copies_are_not_compared_as_all_pairs(spark):
+    # Made-up texts of 900 words, too long to be compared at once; each copy lacks about nine words.
+    base, n = prose(900, 11).split(), 200
+    texts = {k: " ".join(w for i, w in enumerate(base) if hash_of(f"{i} {k}") % 100) for k in range(n)}
+    kept = {*stored_files(spark)}
+    table = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    assert collected(near_dedup.near_duplicate_groups(table)) == brute_groups(texts)
+    pairs = [f for f in {*stored_files(spark)} - kept if f.endswith(".parquet") and re.search("/(similar-pairs|pairs-between)", f)]
+    assert 0 < spark.read.parquet(*pairs).count() < near_dedup.LISTED * n < n * (n - 1) / 2
+
+
 def hash_of(text):
     return int(digest(text)[:8], 16)
 
